@@ -12,7 +12,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 # Removes links and @mentions, which carry no language signal.
 _CLEAN_TEXT = (
