@@ -20,5 +20,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least the cluster's default parallelism when
+    its scan yields fewer partitions (a small input stored as one row group
+    would otherwise be decoded by a single task). Large inputs, which already
+    split into many partitions, are returned unchanged, so they are never
+    shuffled for this."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A stored table; small single-split tables are spread over the cores."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
