@@ -67,7 +67,7 @@ def account_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the latest capture of every post.
+# DuckDB SQL stating the latest capture of every post, used as a test oracle.
 LATEST_POST_VERSIONS_SQL = """
 SELECT post_id, created_at, user_id, screen_name, text, lang, entities,
        retweet_of, retweet_count, source, ingested_at

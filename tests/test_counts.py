@@ -1,4 +1,4 @@
-"""Count-file and cleaned-line queries, reference SQL and ranking operators."""
+"""Count-file and cleaned-line queries, their DuckDB statements and ranking operators."""
 
 from collections import Counter
 
@@ -30,7 +30,7 @@ def tables(request):
     (counts.distinct_count_pairs, counts.DISTINCT_COUNT_PAIRS_SQL),
     (counts.full_hashtag_ranking, counts.FULL_RANKING_SQL),
 ])
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_duckdb_statement(spark, tables, query, sql):
     got = sorted((tuple(r) for r in query(spark, tables).collect()), key=repr)
     expected = sorted((tuple(r) for r in _duck(tables).execute(sql).fetchall()), key=repr)
     assert got == expected
@@ -40,7 +40,7 @@ def test_matches_reference_sql(spark, tables, query, sql):
     (counts.rank_count_lines, counts.TOP_DISTINCT_PAIRS_SQL),
     (counts.top_hashtags_from_merged_counts, counts.TOP_MERGED_COUNTS_SQL),
 ])
-def test_ordered_matches_reference_sql(spark, tables, query, sql):
+def test_ordered_matches_duckdb_statement(spark, tables, query, sql):
     assert [tuple(r) for r in query(spark, tables).collect()] == _duck(tables).execute(sql).fetchall()
 
 
