@@ -84,20 +84,28 @@ def tag_text(element: Column) -> Column:
     return as_string(F.variant_get(element, "$.text", "variant"))
 
 
-def error_code(doc: Column, line: Column, clean_close: Column, hashtags: Column) -> Column:
+def error_from_parts(single_object: Column, hashtags: Column, text: Column, lang: Column) -> Column:
     """First failing check of a post line, or null for a valid line.
 
-    ``doc`` is :func:`parse_wrapped` of the (lower-cased) line and ``hashtags``
-    is :func:`hashtag_array` of ``doc``. The tag and language checks apply only
-    to posts with at least one hashtag and a text other than ``''``.
+    ``single_object`` is :func:`is_single_object`; ``hashtags`` is
+    :func:`hashtag_array`; ``text`` is the decoded text (null unless a string);
+    ``lang`` is the ``lang`` member as a Variant (SQL null when absent). The tag
+    and language checks apply only to posts with at least one hashtag and a
+    text other than ``''``.
     """
-    text = field(doc, ".text")
-    taggable = (F.size(hashtags) > 0) & (as_string(text) != F.lit(""))
+    taggable = (F.size(hashtags) > 0) & (text != F.lit(""))
     bad_tag = F.exists(hashtags, lambda h: tag_text(h).isNull())
     return (
-        F.when(~is_single_object(doc, line, clean_close), F.lit(BAD_JSON))
+        F.when(~single_object, F.lit(BAD_JSON))
         .when(hashtags.isNull(), F.lit(BAD_HASHTAGS))
-        .when(~is_string(text), F.lit(BAD_TEXT))
+        .when(text.isNull(), F.lit(BAD_TEXT))
         .when(taggable & bad_tag, F.lit(BAD_TAG))
-        .when(taggable & field(doc, ".lang").isNull(), F.lit(MISSING_LANG))
+        .when(taggable & lang.isNull(), F.lit(MISSING_LANG))
+    )
+
+
+def error_code(doc: Column, line: Column, clean_close: Column, hashtags: Column) -> Column:
+    """:func:`error_from_parts` computed straight from the wrapped parse ``doc``."""
+    return error_from_parts(
+        is_single_object(doc, line, clean_close), hashtags, as_string(field(doc, ".text")), field(doc, ".lang")
     )

@@ -26,6 +26,9 @@ _DOC = "__doc"
 _LINE = "__lowered"
 _CLOSE = "__closes"
 _TAGS = "__tags"
+_TEXT = "__text"
+_LANG = "__lang"
+_SINGLE = "__single"
 
 
 def _barrier(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
@@ -64,27 +67,35 @@ def decode_lines(lines: DataFrame, on_error: str = ON_ERROR_KEEP) -> DataFrame:
         ],
     )
     doc = F.col(_DOC)
-    tags = pj.hashtag_array(doc)
-    error = pj.error_code(doc, F.col(_LINE), F.col(_CLOSE), tags)
-    fields = [doc.alias(_DOC), tags.alias(_TAGS), error.alias("error")]
+    member_fields = [
+        pj.is_single_object(doc, F.col(_LINE), F.col(_CLOSE)).alias(_SINGLE),
+        doc.alias(_DOC),
+        pj.hashtag_array(doc).alias(_TAGS),
+        pj.as_string(pj.field(doc, ".text")).alias(_TEXT),
+        pj.field(doc, ".lang").alias(_LANG),
+    ]
     if on_error == ON_ERROR_FAIL:
-        rows = F.array(F.struct(*fields))
+        # The guard wraps the generator every decoded column comes from, so no
+        # later filter can be evaluated before it and skip an invalid line.
+        first_error = pj.error_code(doc, F.col(_LINE), F.col(_CLOSE), pj.hashtag_array(doc))
         guarded = F.when(
-            error.isNotNull(),
-            F.raise_error(F.concat(F.lit("invalid post line ("), error, F.lit(")"))),
-        ).otherwise(rows)
-        checked = parsed.select(*carried, F.inline(guarded))
+            first_error.isNotNull(),
+            F.raise_error(F.concat(F.lit("invalid post line ("), first_error, F.lit(")"))),
+        ).otherwise(F.array(F.struct(*member_fields)))
+        members = parsed.select(*carried, F.inline(guarded))
     else:
-        checked = _barrier(parsed, carried, fields)
+        members = _barrier(parsed, carried, member_fields)
+    tags, text, lang = F.col(_TAGS), F.col(_TEXT), F.col(_LANG)
+    error = pj.error_from_parts(F.col(_SINGLE), tags, text, lang)
+    checked = members.select(*carried, _DOC, _TAGS, _TEXT, _LANG, error.alias("error"))
     if on_error == ON_ERROR_DROP:
         checked = checked.where(F.col("error").isNull())
     doc = F.col(_DOC)
-    lang = pj.field(doc, ".lang")
     return checked.select(
         *carried,
         "error",
-        pj.as_string(pj.field(doc, ".text")).alias("text"),
-        F.when(~F.is_variant_null(lang), F.try_variant_get(lang, "$", "string")).alias("lang"),
+        F.col(_TEXT).alias("text"),
+        F.when(~F.is_variant_null(F.col(_LANG)), F.try_variant_get(F.col(_LANG), "$", "string")).alias("lang"),
         F.transform(F.col(_TAGS), pj.tag_text).alias("hashtags"),
         pj.as_long(pj.field(doc, ".id")).alias("post_id"),
         pj.as_long(pj.field(doc, ".user.id")).alias("user_id"),
