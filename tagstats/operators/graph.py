@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagstats.sources.scratch import checkpoint
 
 CHECKPOINT_EVERY = 5
+RANK_CHECK_EVERY = 10
 MAX_COMPONENT_ROUNDS = 200
 DAMPING = 0.85
 MAX_RANK_ROUNDS = 300
@@ -77,19 +78,19 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
     A node passes its score to neighbours in proportion to edge weight. Rounds
     continue until the L1 change of the scores is below ``tol``; the error left
     is then below ``tol * damping / (1 - damping)``. The default ``tol`` is
-    ``1e-7 / V``, which keeps every score within 1e-4 relative of the fixed
-    point down to scores of ``1 / (10 V)``. Convergence is checked every
-    ``CHECKPOINT_EVERY`` rounds, at each checkpoint.
+    ``1e-6 / V``, which keeps every score within 1e-4 relative of the fixed
+    point down to scores of ``1 / (10 V)`` (the bound needs 1.76e-6 / V).
+    Convergence is checked every ``RANK_CHECK_EVERY`` rounds, at a checkpoint.
     """
     arcs = _both_directions(edges, src, dst, (weight,))
     out_weight = arcs.groupBy("src").agg(F.sum(weight).alias("__out"))
     shares = checkpoint(
         arcs.join(out_weight, "src").select("src", "dst", (F.col(weight) / F.col("__out")).alias("share"))
-    )
+    ).cache()
     nodes = checkpoint(shares.select(F.col("src").alias("node")).distinct())
     count = nodes.count()
     teleport = (1.0 - damping) / count
-    tol = tol if tol is not None else 1e-7 / count
+    tol = tol if tol is not None else 1e-6 / count
     scores = checkpoint(nodes.select("node", F.lit(1.0 / count).alias("score")))
     cached: list[DataFrame] = []
     for round_no in range(1, MAX_RANK_ROUNDS + 1):
@@ -98,10 +99,9 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
         )
-        fresh = nodes.join(passed, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
-        )
-        if round_no % CHECKPOINT_EVERY:
+        # Every node has an edge, so every node receives inflow each round.
+        fresh = passed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
+        if round_no % RANK_CHECK_EVERY:
             scores = fresh.cache()
             cached.append(scores)
             continue
@@ -114,4 +114,5 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
         cached, scores = [], fresh
         if delta < tol:
             break
+    shares.unpersist()
     return scores.select(F.col("node").alias("hashtag"), "score")
