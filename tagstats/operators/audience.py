@@ -34,3 +34,23 @@ def estimated_users(tagged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
 
 def estimated_distinct(df: DataFrame, group: str, value: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(name))
+
+
+def busiest_account_share(tagged_daily: DataFrame) -> DataFrame:
+    """Per (day, hashtag): posts, distinct accounts, and the share of posts
+    written by the busiest account (ties to the smaller user id).
+    ``tagged_daily`` holds day, hashtag and user_id; posts without a user id
+    count in ``posts`` only."""
+    per_user = tagged_daily.groupBy("day", "hashtag", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("user_id").isNotNull(), F.struct(F.col("n"), (-F.col("user_id")).alias("neg")))
+    grouped = per_user.groupBy("day", "hashtag").agg(
+        F.sum("n").alias("posts"),
+        F.count("user_id").alias("users"),
+        F.max(known).alias("top"),
+    )
+    return grouped.select(
+        "day", "hashtag", "posts", "users",
+        (-F.col("top.neg")).alias("top_user_id"),
+        F.col("top.n").alias("top_user_posts"),
+        (F.col("top.n") / F.col("posts")).alias("top_user_share"),
+    )

@@ -6,7 +6,7 @@ zone, and a post counts in the bucket it was written in however late it arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstats.functions.parsing import utc_day, utc_hour_start
@@ -57,3 +57,23 @@ def first_last_seen(timed: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_seen"),
         F.count(F.lit(1)).alias("posts"),
     )
+
+
+def bursts(hourly: DataFrame, gap_hours: int = 6) -> DataFrame:
+    """Bursts of each hashtag's use: runs of active hours separated by more
+    than ``gap_hours`` quiet hours.
+
+    Works on hourly counts, not posts, so a hashtag's ordered rows are bounded
+    by the hours in the capture however many posts it has.
+    """
+    by_tag = Window.partitionBy("hashtag").orderBy("window_start")
+    gap = F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_start").over(by_tag))
+    starts = hourly.withColumn("__new", F.when(gap.isNull() | (gap > gap_hours * 3600), 1).otherwise(0))
+    numbered = starts.withColumn("burst", F.sum("__new").over(by_tag.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("hashtag", "burst").agg(
+        F.min("window_start").alias("burst_start"),
+        (F.max("window_start") + F.expr("INTERVAL 1 HOUR")).alias("burst_end"),
+        F.count(F.lit(1)).alias("active_hours"),
+        F.sum("cnt").alias("posts"),
+        F.max("cnt").alias("peak_hour_posts"),
+    ).select("hashtag", F.col("burst").cast("int").alias("burst"), "burst_start", "burst_end", "active_hours", "posts", "peak_hour_posts")

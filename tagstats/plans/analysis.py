@@ -171,3 +171,18 @@ def sampled_trending(spark: SparkSession, tables_dir: str, n: int = 10,
         "sample_cnt",
         (F.lit(1.0) / F.sqrt("sample_cnt")).alias("rel_error"),
     )
+
+
+def hashtag_bursts(spark: SparkSession, tables_dir: str, gap_hours: int = 6) -> DataFrame:
+    """Bursts of each leading hashtag's use in Spanish posts: active hours
+    separated by more than ``gap_hours`` quiet hours, with size and peak."""
+    return timeseries.bursts(hourly_hashtag_counts(spark, tables_dir), gap_hours)
+
+
+def account_campaign_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and leading hashtag, the share of posts written by its
+    busiest account, to flag automated campaigns as they start."""
+    timed = _timed(spark, tables_dir, "user_id").select(
+        timeseries.utc_day(F.col("created_at")).alias("day"), cleaning.first_hashtag().alias("hashtag"), "user_id"
+    )
+    return audience.busiest_account_share(timed)

@@ -20,7 +20,7 @@ def predict_post_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = latest_post_versions(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
     posts = posts.select("post_id", "text", "lang").persist()
     lang = F.lower("lang")
-    held = F.pmod(F.col("post_id"), F.lit(10)) == F.lit(HOLD_OUT_DIGIT)
+    held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
     labelled = posts.where(lang.isin(*KNOWN_LANGUAGES)).withColumn("label_lang", lang)
     model = language.train(labelled.where(~held).select("text", "label_lang"))
     unknown = posts.where(lang.isNull() | (lang == F.lit("und"))).select("post_id", "text", F.lit(False).alias("held_out"))
@@ -37,7 +37,7 @@ def suggest_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts = latest_post_versions(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
     posts = posts.select("post_id", "text", first_tag().alias("tag"), F.size("entities.hashtags").alias("n_tags"))
-    held = F.pmod(F.col("post_id"), F.lit(10)) == F.lit(HOLD_OUT_DIGIT)
+    held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
     tagged = posts.where(F.col("tag").isNotNull())
     training = tagged.where(~held)
     votes = suggest.train_votes(training)
