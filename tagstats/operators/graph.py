@@ -16,6 +16,8 @@ from tagstats.sources.scratch import checkpoint
 
 CHECKPOINT_EVERY = 5
 RANK_CHECK_EVERY = 10
+# Arcs per partition in the PageRank rounds.
+ARCS_PER_PARTITION = 200_000
 MAX_COMPONENT_ROUNDS = 200
 DAMPING = 0.85
 MAX_RANK_ROUNDS = 300
@@ -81,32 +83,42 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
     ``1e-6 / V``, which keeps every score within 1e-4 relative of the fixed
     point down to scores of ``1 / (10 V)`` (the bound needs 1.76e-6 / V).
     Convergence is checked every ``RANK_CHECK_EVERY`` rounds, at a checkpoint.
+
+    Edge shares are hash-partitioned on their source node and scores on their
+    node with the same partition count, sized from the number of arcs, so each
+    round's join needs no exchange and the round shuffles only the inflow,
+    once, by target node.
     """
     arcs = _both_directions(edges, src, dst, (weight,))
     out_weight = arcs.groupBy("src").agg(F.sum(weight).alias("__out"))
-    shares = checkpoint(
+    raw_shares = checkpoint(
         arcs.join(out_weight, "src").select("src", "dst", (F.col(weight) / F.col("__out")).alias("share"))
-    ).cache()
-    nodes = checkpoint(shares.select(F.col("src").alias("node")).distinct())
+    )
+    parts = max(1, min(raw_shares.sparkSession.sparkContext.defaultParallelism * 4,
+                       -(-raw_shares.count() // ARCS_PER_PARTITION)))
+    shares = raw_shares.repartition(parts, "src").cache()
+    nodes = checkpoint(raw_shares.select(F.col("src").alias("node")).distinct())
     count = nodes.count()
     teleport = (1.0 - damping) / count
     tol = tol if tol is not None else 1e-6 / count
-    scores = checkpoint(nodes.select("node", F.lit(1.0 / count).alias("score")))
+    scores = checkpoint(nodes.select(F.col("node").alias("src"), F.lit(1.0 / count).alias("score")).repartition(parts, "src"))
     cached: list[DataFrame] = []
     for round_no in range(1, MAX_RANK_ROUNDS + 1):
-        passed = (
-            shares.join(scores.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+        inflow = (
+            shares.join(scores, "src")
+            .select(F.col("dst").alias("src"), (F.col("share") * F.col("score")).alias("part"))
+            .repartition(parts, "src")
+            .groupBy("src")
+            .agg(F.sum("part").alias("inflow"))
         )
         # Every node has an edge, so every node receives inflow each round.
-        fresh = passed.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
+        fresh = inflow.select("src", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
         if round_no % RANK_CHECK_EVERY:
             scores = fresh.cache()
             cached.append(scores)
             continue
         fresh = checkpoint(fresh)
-        delta = fresh.join(scores.withColumnRenamed("score", "old"), "node").agg(
+        delta = fresh.join(scores.withColumnRenamed("score", "old"), "src").agg(
             F.sum(F.abs(F.col("score") - F.col("old")))
         ).first()[0]
         for frame in cached:
@@ -115,4 +127,4 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
         if delta < tol:
             break
     shares.unpersist()
-    return scores.select(F.col("node").alias("hashtag"), "score")
+    return scores.select(F.col("src").alias("hashtag"), "score")
