@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans shuffles at run
-# time (coalescing small partitions, splitting skewed ones).
+# time (coalescing small partitions, splitting skewed ones). Spark lower-cases
+# non-ASCII text with the JVM's default locale, so the JVMs are pinned to a
+# locale whose case mapping is the plain Unicode one (no Turkish dotless i).
+JVM_LOCALE = "-Duser.language=en -Duser.country=US"
+
 DEFAULT_CONF = {
+    "spark.driver.extraJavaOptions": JVM_LOCALE,
+    "spark.executor.extraJavaOptions": JVM_LOCALE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
