@@ -84,17 +84,29 @@ def tag_text(element: Column) -> Column:
     return as_string(F.variant_get(element, "$.text", "variant"))
 
 
-def error_from_parts(single_object: Column, hashtags: Column, text: Column, lang: Column) -> Column:
+def tag_texts(hashtags: Column) -> Column:
+    """Texts of a :func:`hashtag_array`, null for elements without a string text."""
+    return F.transform(hashtags, tag_text)
+
+
+def has_bad_tag(hashtags: Column) -> Column:
+    """Whether some element of a :func:`hashtag_array` lacks a string text."""
+    return F.exists(hashtags, lambda h: tag_text(h).isNull())
+
+
+def error_from_parts(single_object: Column, hashtags: Column, text: Column, lang: Column,
+                     bad_tag: Column | None = None) -> Column:
     """First failing check of a post line, or null for a valid line.
 
     ``single_object`` is :func:`is_single_object`; ``hashtags`` is
     :func:`hashtag_array`; ``text`` is the decoded text (null unless a string);
-    ``lang`` is the ``lang`` member as a Variant (SQL null when absent). The tag
-    and language checks apply only to posts with at least one hashtag and a
-    text other than ``''``.
+    ``lang`` is the ``lang`` member as a Variant (SQL null when absent);
+    ``bad_tag`` is :func:`has_bad_tag` of ``hashtags`` when already computed.
+    The tag and language checks apply only to posts with at least one hashtag
+    and a text other than ``''``.
     """
+    bad_tag = bad_tag if bad_tag is not None else has_bad_tag(hashtags)
     taggable = (F.size(hashtags) > 0) & (text != F.lit(""))
-    bad_tag = F.exists(hashtags, lambda h: tag_text(h).isNull())
     return (
         F.when(~single_object, F.lit(BAD_JSON))
         .when(hashtags.isNull(), F.lit(BAD_HASHTAGS))

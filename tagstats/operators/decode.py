@@ -29,6 +29,8 @@ _TAGS = "__tags"
 _TEXT = "__text"
 _LANG = "__lang"
 _SINGLE = "__single"
+_TEXTS = "__texts"
+_BAD_TAG = "__bad_tag"
 
 
 def _barrier(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
@@ -73,6 +75,8 @@ def decode_lines(lines: DataFrame, on_error: str = ON_ERROR_KEEP) -> DataFrame:
         pj.hashtag_array(doc).alias(_TAGS),
         pj.as_string(pj.field(doc, ".text")).alias(_TEXT),
         pj.field(doc, ".lang").alias(_LANG),
+        pj.tag_texts(pj.hashtag_array(doc)).alias(_TEXTS),
+        pj.has_bad_tag(pj.hashtag_array(doc)).alias(_BAD_TAG),
     ]
     if on_error == ON_ERROR_FAIL:
         # The guard wraps the generator every decoded column comes from, so no
@@ -86,8 +90,8 @@ def decode_lines(lines: DataFrame, on_error: str = ON_ERROR_KEEP) -> DataFrame:
     else:
         members = _barrier(parsed, carried, member_fields)
     tags, text, lang = F.col(_TAGS), F.col(_TEXT), F.col(_LANG)
-    error = pj.error_from_parts(F.col(_SINGLE), tags, text, lang)
-    checked = members.select(*carried, _DOC, _TAGS, _TEXT, _LANG, error.alias("error"))
+    error = pj.error_from_parts(F.col(_SINGLE), tags, text, lang, F.col(_BAD_TAG))
+    checked = members.select(*carried, _DOC, _TEXTS, _TEXT, _LANG, error.alias("error"))
     if on_error == ON_ERROR_DROP:
         checked = checked.where(F.col("error").isNull())
     doc = F.col(_DOC)
@@ -96,7 +100,7 @@ def decode_lines(lines: DataFrame, on_error: str = ON_ERROR_KEEP) -> DataFrame:
         "error",
         F.col(_TEXT).alias("text"),
         F.when(~F.is_variant_null(F.col(_LANG)), F.try_variant_get(F.col(_LANG), "$", "string")).alias("lang"),
-        F.transform(F.col(_TAGS), pj.tag_text).alias("hashtags"),
+        F.col(_TEXTS).alias("hashtags"),
         pj.as_long(pj.field(doc, ".id")).alias("post_id"),
         pj.as_long(pj.field(doc, ".user.id")).alias("user_id"),
         parsing.parse_created_at(pj.as_string(pj.field(doc, ".created_at"))).alias("created_at"),
