@@ -114,8 +114,11 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
         # Every node has an edge, so every node receives inflow each round.
         fresh = inflow.select("src", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
         if round_no % RANK_CHECK_EVERY:
-            scores = fresh.cache()
-            cached.append(scores)
+            # Only the round before a check is read twice (by the next round
+            # and by the check); the others are plain lineage up to the checkpoint.
+            scores = fresh.cache() if round_no % RANK_CHECK_EVERY == RANK_CHECK_EVERY - 1 else fresh
+            if scores.is_cached:
+                cached.append(scores)
             continue
         fresh = checkpoint(fresh)
         delta = fresh.join(scores.withColumnRenamed("score", "old"), "src").agg(
