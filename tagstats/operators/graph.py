@@ -16,8 +16,6 @@ from tagstats.sources.scratch import checkpoint
 
 CHECKPOINT_EVERY = 5
 RANK_CHECK_EVERY = 10
-# Arcs per partition in the PageRank rounds.
-ARCS_PER_PARTITION = 200_000
 MAX_COMPONENT_ROUNDS = 200
 DAMPING = 0.85
 MAX_RANK_ROUNDS = 300
@@ -84,30 +82,28 @@ def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING,
     point down to scores of ``1 / (10 V)`` (the bound needs 1.76e-6 / V).
     Convergence is checked every ``RANK_CHECK_EVERY`` rounds, at a checkpoint.
 
-    Edge shares are hash-partitioned on their source node and scores on their
-    node with the same partition count, sized from the number of arcs, so each
-    round's join needs no exchange and the round shuffles only the inflow,
-    once, by target node.
+    Each round joins edge shares to scores on the source node (left to the
+    adaptive planner: a broadcast of the scores when their measured size is
+    small, else a sort-merge join whose skewed partitions, such as a hub
+    hashtag's arcs, are split) and sums inflow per target node with map-side
+    combining, so a hub's inflow is pre-summed in every task.
     """
     arcs = _both_directions(edges, src, dst, (weight,))
     out_weight = arcs.groupBy("src").agg(F.sum(weight).alias("__out"))
     raw_shares = checkpoint(
         arcs.join(out_weight, "src").select("src", "dst", (F.col(weight) / F.col("__out")).alias("share"))
     )
-    parts = max(1, min(raw_shares.sparkSession.sparkContext.defaultParallelism * 4,
-                       -(-raw_shares.count() // ARCS_PER_PARTITION)))
-    shares = raw_shares.repartition(parts, "src").cache()
+    shares = raw_shares.cache()
     nodes = checkpoint(raw_shares.select(F.col("src").alias("node")).distinct())
     count = nodes.count()
     teleport = (1.0 - damping) / count
     tol = tol if tol is not None else 1e-6 / count
-    scores = checkpoint(nodes.select(F.col("node").alias("src"), F.lit(1.0 / count).alias("score")).repartition(parts, "src"))
+    scores = checkpoint(nodes.select(F.col("node").alias("src"), F.lit(1.0 / count).alias("score")))
     cached: list[DataFrame] = []
     for round_no in range(1, MAX_RANK_ROUNDS + 1):
         inflow = (
             shares.join(scores, "src")
             .select(F.col("dst").alias("src"), (F.col("share") * F.col("score")).alias("part"))
-            .repartition(parts, "src")
             .groupBy("src")
             .agg(F.sum("part").alias("inflow"))
         )
