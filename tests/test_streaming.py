@@ -132,3 +132,17 @@ def test_replayed_batch_applies_once(spark, workdir):
     assert not table.apply("7", merge)
     assert table.apply("8", merge)
     assert sorted(map(tuple, table.current().collect())) == [("a", 4), ("b", 2)]
+
+
+def test_failed_merge_leaves_table_unchanged(spark, workdir):
+    table = CommittedTable(spark, os.path.join(workdir, "t2"), "hashtag string, cnt long")
+    first = spark.createDataFrame([("a", 1)], "hashtag string, cnt long")
+    assert table.apply("1", lambda cur: merge_aggregate(cur, first, ["hashtag"], {"cnt": "sum"}))
+    # A made-up batch whose merge fails while its snapshot is being written.
+    broken = first.select("hashtag", F.when(F.lit(True), F.raise_error(F.lit("lost"))).cast("long").alias("cnt"))
+    with pytest.raises(Exception):
+        table.apply("2", lambda cur: merge_aggregate(cur, broken, ["hashtag"], {"cnt": "sum"}))
+    assert [tuple(r) for r in table.current().collect()] == [("a", 1)]
+    assert table.applied() == {"1"}
+    assert table.apply("2", lambda cur: merge_aggregate(cur, first, ["hashtag"], {"cnt": "sum"}))
+    assert [tuple(r) for r in table.current().collect()] == [("a", 2)]
