@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagstats.sources.scratch import checkpoint
 
 CHECKPOINT_EVERY = 5
+JUMP_EVERY = 3
 RANK_CHECK_EVERY = 10
 MAX_COMPONENT_ROUNDS = 200
 DAMPING = 0.85
@@ -44,8 +45,14 @@ def _both_directions(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", c
 def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    Min-label propagation: each round a node takes the least label among
-    itself and its neighbours. It stops when a round changes nothing.
+    Min-label propagation with pointer jumping: each round a node takes the
+    least label among itself and its neighbours, then the label of its label.
+    A label is always a node of the same component no greater than the node,
+    so at the fixed point every node holds its component's least node. Jumping
+    (every ``JUMP_EVERY`` rounds) halves label chains, so on long chains the
+    rounds grow with the logarithm of the diameter rather than the diameter,
+    while graphs of small diameter pay for few jumps. It stops when a round
+    changes nothing.
     """
     arcs = checkpoint(_both_directions(edges, src, dst).distinct())
     labels = arcs.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
@@ -53,12 +60,22 @@ def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b
     for round_no in range(1, MAX_COMPONENT_ROUNDS + 1):
         offered = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         candidate = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        fresh = checkpoint(candidate) if round_no % CHECKPOINT_EVERY == 0 else candidate.cache()
+        if round_no % JUMP_EVERY == 0:
+            candidate = candidate.cache()
+            parent = candidate.select(F.col("node").alias("label"), F.col("label").alias("__up"))
+            stepped = candidate.join(parent, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("__up"), F.col("label"))).alias("label")
+            )
+        else:
+            stepped = candidate
+        fresh = checkpoint(stepped) if round_no % CHECKPOINT_EVERY == 0 else stepped.cache()
         changed = (
             fresh.join(labels.withColumnRenamed("label", "old"), "node")
             .where(F.col("label") != F.col("old")).limit(1).count()
         )
         labels.unpersist()
+        if candidate.is_cached:
+            candidate.unpersist()
         labels = fresh
         if changed == 0:
             return checkpoint(labels)
