@@ -81,3 +81,12 @@ def test_pagerank(spark, tables_small, pairs):
     for node, score in expected.items():
         if score > floor:
             assert abs(got[node] - score) <= 1e-4 * score
+
+
+def test_clusters_on_long_made_up_chain(spark):
+    # A path of 60 made-up tags listed in reverse, so labels must travel the whole chain.
+    names = [f"t{i:03d}" for i in range(60)]
+    rows = [(names[i + 1], names[i], 2) for i in reversed(range(59))]
+    edges = spark.createDataFrame(rows, "tag_a string, tag_b string, posts long")
+    got = {r.hashtag: (r.cluster, r.size) for r in graph.clusters(edges).collect()}
+    assert got == {n: ("t000", 60) for n in names}
