@@ -37,10 +37,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def split_and_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
+def split_and_quarantine(lines: DataFrame, quarantine_path: str, inputs: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Write invalid lines to ``quarantine_path`` (Parquet, replacing earlier
-    output) and return the decoded valid lines for the rest of a job."""
-    text.refuse_overlap(quarantine_path, [])
+    output; refused if it overlaps an input) and return the decoded valid
+    lines for the rest of a job."""
+    text.refuse_overlap(quarantine_path, list(inputs))
     quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
     return valid_posts(lines, on_error="drop")
 

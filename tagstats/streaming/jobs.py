@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstats.functions.parsing import utc_hour_start
+from tagstats.functions.parsing import utc_day, utc_hour_start
 from tagstats.operators import cleaning, counting, ranking
 from tagstats.operators.decode import decode_lines
 from tagstats.plans.typed import first_tag, qualifying
@@ -162,6 +162,38 @@ def watermarked_hourly_stream(lines: DataFrame, paths: StreamPaths, delay: str =
     return _run(writer, available_now)
 
 
+LATE_SCHEMA = "day date, lines long, late_lines long, max_delay_s long"
+
+
+def late_arrival_stream(lines: DataFrame, paths: StreamPaths, late_after_s: int = 3600,
+                        available_now: bool = True) -> StreamingQuery:
+    """Per UTC day of posting: lines, lines later than ``late_after_s`` and the
+    greatest delay, kept by Spark's state store (one small row per day) and
+    written in update mode: each batch's changed days replace their rows in
+    table ``late`` (replay-safe through the batch-id log)."""
+    spark = lines.sparkSession
+    table = CommittedTable(spark, paths.table("late"), LATE_SCHEMA)
+    valid = decode_lines(lines).where(F.col("error").isNull() & F.col("created_at").isNotNull())
+    delays = valid.select(
+        utc_day(F.col("created_at")).alias("day"),
+        (F.unix_seconds("received_at") - F.unix_seconds("created_at")).alias("delay"),
+    )
+    per_day = delays.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("delay") > late_after_s).alias("late_lines"),
+        F.max("delay").alias("max_delay_s"),
+    )
+
+    def each_batch(updates: DataFrame, epoch: int) -> None:
+        table.apply(str(epoch), lambda cur: merge_replace(cur, updates, ["day"]))
+
+    writer = (
+        per_day.writeStream.outputMode("update").foreachBatch(each_batch)
+        .option("checkpointLocation", paths.checkpoint)
+    )
+    return _run(writer, available_now)
+
+
 def distinct_posts_stream(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Pass each post id once: per batch the earliest arrival of each id not
     seen before is appended to table ``posts``, whose ids are the seen set."""
@@ -227,6 +259,6 @@ def typed_counts_stream(posts: DataFrame, paths: StreamPaths, lang: str = "es",
 
 __all__ = [
     "StreamPaths", "clean_posts_upsert_stream", "distinct_posts_stream", "file_stream",
-    "hashtag_counts_stream", "hourly_counts_stream", "merge_replace", "quarantine_stream",
+    "hashtag_counts_stream", "hourly_counts_stream", "late_arrival_stream", "merge_replace", "quarantine_stream",
     "typed_counts_stream", "watermarked_hourly_stream",
 ]

@@ -85,3 +85,10 @@ def stream_typed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFra
     jobs.typed_counts_stream(posts, paths)
     counts = CommittedTable(spark, paths.table("counts"), jobs.COUNT_SCHEMA).current()
     return counts.where(F.col("cnt") > 0)
+
+
+def stream_late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lateness report per day of posting, maintained over the capture stream."""
+    paths = _paths(spark, "stream-late-arrivals")
+    jobs.late_arrival_stream(_lines(spark, tables_dir), paths)
+    return CommittedTable(spark, paths.table("late"), jobs.LATE_SCHEMA).current()

@@ -91,6 +91,15 @@ def test_watermarked_hourly_drops_only_late_lines(spark, tables_small, workdir,
     assert got and all(key in full and cnt <= full[key] for key, cnt in got.items())
 
 
+def test_late_arrival_report(spark, tables_small, workdir, lines_landing):
+    folders, landing = lines_landing
+    paths = _paths(workdir, "late")
+    _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.late_arrival_stream(s, paths))
+    got = CommittedTable(spark, paths.table("late"), jobs.LATE_SCHEMA).current()
+    expected = analysis.late_arrival_report(spark, tables_small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_distinct_posts(spark, tables_small, workdir, lines_landing):
     folders, landing = lines_landing
     paths = _paths(workdir, "distinct")
