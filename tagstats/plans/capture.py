@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagstats.operators import cleaning, counting, ranking
 from tagstats.operators.cleaned_lines import cleaned_lines_text
-from tagstats.operators.decode import decode_lines, quarantine, valid_posts, validate_lines
+from tagstats.operators.decode import quarantine, valid_posts, validate_lines
 from tagstats.plans import jobs
 from tagstats.sources import scratch, text
 from tagstats.sources.tables import TWEET_LINES, read_table
