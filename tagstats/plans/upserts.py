@@ -1,6 +1,11 @@
 """Upsert jobs that merge input files, one file per batch in ascending name
 order, into a stored table that survives the job. Each file name is recorded
-as applied, so a rerun skips files already merged."""
+as applied, so a rerun skips files already merged.
+
+When the input is one table holding many files, every file's batch is
+computed in a single pass (grouped by file and key, then checkpointed), so
+the merges read that small table instead of scanning the input once per file.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from tagstats.operators import counting
 from tagstats.plans import jobs
 from tagstats.plans.counts import accepted_pairs
 from tagstats.sources.committed import CommittedTable, merge_aggregate
-from tagstats.sources.scratch import scratch_path
+from tagstats.sources.scratch import checkpoint, scratch_path
 from tagstats.sources.tables import TAG_COUNTS, TWEET_LINES, read_table
 
 CLEANED_POSTS_SCHEMA = "hashtags array<string>, text string, lang string, cnt long, first_file string"
@@ -23,19 +28,29 @@ def batch_names(table: DataFrame, column: str = "file_name") -> list[str]:
     return [row[0] for row in table.select(column).distinct().orderBy(column).collect()]
 
 
-def merge_cleaned_file(table: CommittedTable, lines: DataFrame, file_name: str) -> bool:
-    """Clean one capture file and merge its distinct posts into ``table``."""
-    batch = lines.where(F.col("file_name") == F.lit(file_name)).select("value")
-    counted = jobs.clean(batch).withColumn("first_file", F.lit(file_name))
-    keys = ["hashtags", "text", "lang"]
-    return table.apply(file_name, lambda cur: merge_aggregate(cur, counted, keys, {"cnt": "sum", "first_file": "min"}))
+CLEANED_KEYS = ["hashtags", "text", "lang"]
+
+
+def cleaned_per_file(lines: DataFrame) -> DataFrame:
+    """Distinct cleaned posts of every file with their count in that file."""
+    cleaned = jobs.cleaned_posts(lines, keys=["file_name"])
+    return counting.count_by(cleaned, "file_name", *CLEANED_KEYS)
+
+
+def merge_cleaned_file(table: CommittedTable, per_file: DataFrame, file_name: str) -> bool:
+    """Merge one file's distinct cleaned posts (from :func:`cleaned_per_file`) into ``table``."""
+    batch = per_file.where(F.col("file_name") == F.lit(file_name)).select(*CLEANED_KEYS, "cnt")
+    counted = batch.withColumn("first_file", F.lit(file_name))
+    merge = {"cnt": "sum", "first_file": "min"}
+    return table.apply(file_name, lambda cur: merge_aggregate(cur, counted, CLEANED_KEYS, merge))
 
 
 def upsert_cleaned_posts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
     lines = read_table(spark, tables_dir, TWEET_LINES).select("file_name", "value")
+    per_file = checkpoint(cleaned_per_file(lines))
     table = CommittedTable(spark, table_root, CLEANED_POSTS_SCHEMA)
     for name in batch_names(lines):
-        merge_cleaned_file(table, lines, name)
+        merge_cleaned_file(table, per_file, name)
     return table.current()
 
 
@@ -44,19 +59,24 @@ def upsert_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_cleaned_posts_into(spark, tables_dir, scratch_path(spark, "cleaned-posts"))
 
 
-def merge_count_file(table: CommittedTable, pairs: DataFrame, file_name: str) -> bool:
-    """Add one count file's per-hashtag sums to the running totals in ``table``."""
-    batch = counting.sum_by_key(pairs.where(F.col("file_name") == F.lit(file_name)))
+def sums_per_file(pairs: DataFrame) -> DataFrame:
+    """Per (file, hashtag): the sum of the file's accepted counts."""
+    return pairs.groupBy("file_name", "hashtag").agg(F.sum("cnt").alias("cnt"))
+
+
+def merge_count_file(table: CommittedTable, per_file: DataFrame, file_name: str) -> bool:
+    """Add one count file's per-hashtag sums (from :func:`sums_per_file`) to the running totals."""
+    batch = per_file.where(F.col("file_name") == F.lit(file_name)).select("hashtag", "cnt")
     batch = batch.withColumns({"batches": F.lit(1).cast("bigint"), "last_file": F.lit(file_name)})
     merge = {"cnt": "sum", "batches": "sum", "last_file": "max"}
     return table.apply(file_name, lambda cur: merge_aggregate(cur, batch, ["hashtag"], merge))
 
 
 def upsert_running_counts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
-    pairs = accepted_pairs(spark, tables_dir, keep=("file_name",))
+    per_file = checkpoint(sums_per_file(accepted_pairs(spark, tables_dir, keep=("file_name",))))
     table = CommittedTable(spark, table_root, RUNNING_COUNTS_SCHEMA)
     for name in batch_names(read_table(spark, tables_dir, TAG_COUNTS)):
-        merge_count_file(table, pairs, name)
+        merge_count_file(table, per_file, name)
     return table.current()
 
 
