@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstats.operators import counting
+from tagstats.operators.decode import quarantine
 from tagstats.plans import jobs
 from tagstats.plans.counts import accepted_pairs
 from tagstats.sources.committed import CommittedTable, merge_aggregate
@@ -45,8 +46,21 @@ def merge_cleaned_file(table: CommittedTable, per_file: DataFrame, file_name: st
     return table.apply(file_name, lambda cur: merge_aggregate(cur, counted, CLEANED_KEYS, merge))
 
 
+def quarantine_per_file(lines: DataFrame, path: str) -> None:
+    """Write invalid lines, with their code, under ``path`` partitioned by file;
+    a rerun replaces only the files it holds (dynamic partition overwrite)."""
+    bad = quarantine(lines).select("file_name", "line_no", "value", "received_at", "error")
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name").parquet(path))
+
+
 def upsert_cleaned_posts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, TWEET_LINES).select("file_name", "value")
+    """Merge each capture file's distinct cleaned posts into the table at
+    ``table_root``; invalid lines are skipped and written to
+    ``table_root/quarantine``."""
+    captured = read_table(spark, tables_dir, TWEET_LINES)
+    quarantine_per_file(captured, f"{table_root.rstrip('/')}/quarantine")
+    lines = captured.select("file_name", "value")
     per_file = checkpoint(cleaned_per_file(lines))
     table = CommittedTable(spark, table_root, CLEANED_POSTS_SCHEMA)
     for name in batch_names(lines):

@@ -20,6 +20,9 @@ def test_upsert_cleaned_posts(spark, tables_small, workdir):
     assert {(tuple(r.hashtags), r.text, r.lang): r.first_file for r in got} == first
     again = upserts.upsert_cleaned_posts_into(spark, tables_small, root).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, got))
+    held = spark.read.parquet(os.path.join(root, "quarantine")).select("file_name", "line_no", "error")
+    expected_bad = capture.quarantine_bad_lines(spark, tables_small).select("file_name", "line_no", "error")
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, expected_bad.collect()))
 
 
 def test_upsert_running_counts(spark, tables_small, workdir):
