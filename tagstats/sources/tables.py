@@ -26,10 +26,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would otherwise be decoded by a single task). Large inputs, which already
     split into many partitions, are returned unchanged, so they are never
     shuffled for this."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
