@@ -155,3 +155,17 @@ def test_failed_merge_leaves_table_unchanged(spark, workdir):
     assert table.applied() == {"1"}
     assert table.apply("2", lambda cur: merge_aggregate(cur, first, ["hashtag"], {"cnt": "sum"}))
     assert [tuple(r) for r in table.current().collect()] == [("a", 2)]
+
+
+def test_odd_tables_counts_and_clean_upsert(spark, tables_odd, workdir):
+    folders = _landing(spark, tables_odd, "tweet_lines", "received_at", workdir)
+    landing = os.path.join(workdir, "odd-landing")
+    counts_paths, clean_paths = _paths(workdir, "odd-counts"), _paths(workdir, "odd-clean")
+    _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.hashtag_counts_stream(s, counts_paths))
+    got = CommittedTable(spark, counts_paths.table("counts"), jobs.COUNT_SCHEMA).current()
+    expected = capture.trending_full_counts(spark, tables_odd)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    _stream_in_two_runs(spark, folders, os.path.join(workdir, "odd-landing-2"), TWEET_LINES_SCHEMA,
+                        lambda s: jobs.clean_posts_upsert_stream(s, clean_paths))
+    got_clean = CommittedTable(spark, clean_paths.table("posts"), jobs.CLEANED_SCHEMA).current()
+    assert sorted(map(repr, got_clean.collect())) == sorted(map(repr, capture.clean_posts(spark, tables_odd).collect()))
