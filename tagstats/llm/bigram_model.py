@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagstats.llm.blocks import group_count, text_bytes
+from tagstats.llm.blocks import BUCKET_BYTES, group_count, text_bytes
 from tagstats.llm.words import mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
 from tagstats.sources.scratch import scratch_path
 
@@ -126,7 +126,7 @@ def fit_bigram_model(training: DataFrame, text: str = "text") -> BigramModel:
     """Counts the words and bigrams of every training text. Null texts count as empty."""
     spark = training.sparkSession
     texts = training.select(F.col(text).alias("text"))
-    buckets = group_count(spark, text_bytes(texts, "text"))
+    buckets = group_count(spark, text_bytes(texts, "text"), BUCKET_BYTES)
     most_words = MAX_FILTER_BYTES // 8 // buckets + 1
     path = scratch_path(spark, "bigrams")
     counted = texts.mapInArrow(lambda batches: _count(batches, buckets), PARCEL)

@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from tagstats.llm.words import contains, pack_sorted, unpack_sorted
 
 BLOCK_BYTES = 8 << 20
-GROUPS_PER_PARTITION = 4
+BUCKET_BYTES = 32 << 20
 PARCEL = "__block int, __bucket int, __keys binary"
 
 
 def group_count(spark: SparkSession, total_bytes: int, group_bytes: int = BLOCK_BYTES) -> int:
-    """Groups of about ``group_bytes`` each, and enough to fill every shuffle partition evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(GROUPS_PER_PARTITION * partitions, total_bytes // group_bytes + 1)
+    """Groups of about ``group_bytes`` of text each, and one for each shuffle partition at least.
+
+    Each block sends a row to each bucket, so there are fewer buckets than blocks: what
+    a bucket holds of a text is several times smaller than the text.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), total_bytes // group_bytes + 1)
 
 
 def text_bytes(documents: DataFrame, text: str) -> int:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstats.llm.blocks import group_count, text_bytes
+from tagstats.llm.blocks import BUCKET_BYTES, group_count, text_bytes
 from tagstats.llm.columns import with_computed
 from tagstats.llm.words import contains, mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
 from tagstats.operators.graph import connected_components
@@ -214,7 +214,7 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     spark = documents.sparkSession
     texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     named = texts.where(F.col("doc").isNotNull())
-    buckets = group_count(spark, text_bytes(texts, "text"))
+    buckets = group_count(spark, text_bytes(texts, "text"), BUCKET_BYTES)
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     facts = _saved(with_computed(texts, ", ".join(["n long", *(f"{name} long" for name in sketch)]), _facts).drop("text"), "sketches")
     sent = named.mapInArrow(lambda batches: _send_keys(batches, buckets), PARCEL)

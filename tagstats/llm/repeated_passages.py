@@ -73,16 +73,17 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     """
     rows = documents.drop("n_words", "n_removed")
     columns = rows.columns
-    count = blocks.group_count(rows.sparkSession, blocks.text_bytes(rows, text))
-    dealt = blocks.ordered_blocks(rows, doc_id, count)
+    total = blocks.text_bytes(rows, text)
+    buckets = blocks.group_count(rows.sparkSession, total, blocks.BUCKET_BYTES)
+    dealt = blocks.ordered_blocks(rows, doc_id, blocks.group_count(rows.sparkSession, total))
 
     def send_anchors(table: pa.Table) -> pa.Table:
         keys = [_anchors(part, part.hashes())[1] for part in word_slices(table[text])]
-        return blocks.parcels(table["__block"][0].as_py(), np.unique(_joined(keys)), count, ANCHOR_BITS)
+        return blocks.parcels(table["__block"][0].as_py(), np.unique(_joined(keys)), buckets, ANCHOR_BITS)
 
     def send_windows(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
-            return blocks.parcels(0, np.zeros(0, np.uint64), count, 64)
+            return blocks.parcels(0, np.zeros(0, np.uint64), buckets, 64)
         own = _joined([_anchors(part, part.hashes())[1] for part in word_slices(table[text])])
         known = np.union1d(blocks.received(answers), _repeated(own))
         keys = []
@@ -93,7 +94,7 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text:
             hit[at[contains(known, anchors)]] = True
             near = np.logical_or.reduce([hit[i : i + len(words)] for i in range(PERIOD)])
             keys.append(_grams(part, words, WINDOW)[near & _ends(part, WINDOW)])
-        return blocks.parcels(table["__block"][0].as_py(), np.unique(_joined(keys)), count, 64)
+        return blocks.parcels(table["__block"][0].as_py(), np.unique(_joined(keys)), buckets, 64)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
