@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from tagstats.sources.scratch import checkpoint
 
-CHECKPOINT_EVERY = 5
-JUMP_EVERY = 3
+LABEL_COPIES = 16
 RANK_CHECK_EVERY = 10
-MAX_COMPONENT_ROUNDS = 200
 DAMPING = 0.85
 MAX_RANK_ROUNDS = 300
 
@@ -45,41 +43,35 @@ def _both_directions(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b", c
 def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its label.
-    A label is always a node of the same component no greater than the node,
-    so at the fixed point every node holds its component's least node. Jumping
-    (every ``JUMP_EVERY`` rounds) halves label chains, so on long chains the
-    rounds grow with the logarithm of the diameter rather than the diameter,
-    while graphs of small diameter pay for few jumps. It stops when a round
-    changes nothing.
+    In each round a node takes the least label among itself and its neighbours;
+    every other round it takes the label of its label instead, which shortens long
+    chains. A label is always a node of the same component no greater than the
+    node, so labels only fall, and once a round over the neighbours changes nothing
+    every node holds its component's least node. Each round is checkpointed with
+    the labels before it, so the test for a change reads one small table.
     """
     arcs = checkpoint(_both_directions(edges, src, dst).distinct())
-    labels = arcs.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = checkpoint(labels)
-    for round_no in range(1, MAX_COMPONENT_ROUNDS + 1):
-        offered = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        candidate = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        if round_no % JUMP_EVERY == 0:
-            candidate = candidate.cache()
-            parent = candidate.select(F.col("node").alias("label"), F.col("label").alias("__up"))
-            stepped = candidate.join(parent, "label", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("__up"), F.col("label"))).alias("label")
-            )
-        else:
-            stepped = candidate
-        fresh = checkpoint(stepped) if round_no % CHECKPOINT_EVERY == 0 else stepped.cache()
-        changed = (
-            fresh.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old")).limit(1).count()
+    labels = checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    while True:
+        offered = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        labels.unpersist()
-        if candidate.is_cached:
-            candidate.unpersist()
-        labels = fresh
-        if changed == 0:
-            return checkpoint(labels)
-    raise RuntimeError("connected components did not converge")
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        fresh = checkpoint(offered.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old")))
+        if fresh.where(F.col("label") != F.col("old")).isEmpty():
+            return fresh.select("node", "label")
+        labels = checkpoint(_labels_of_labels(fresh.select("node", "label")))
+
+
+def _labels_of_labels(labels: DataFrame) -> DataFrame:
+    """Each node with the label of its label. Nodes of one component may all have the
+    same label, so each label's row is repeated and its nodes are dealt over the copies."""
+    used = labels.select(F.col("label").alias("node")).distinct()
+    parents = labels.join(used, "node", "left_semi").select(
+        F.col("node").alias("label"), F.col("label").alias("parent"), F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))).alias("copy")
+    )
+    dealt = labels.withColumn("copy", F.pmod(F.xxhash64("node"), F.lit(LABEL_COPIES)).cast("int"))
+    return dealt.join(parents, ["label", "copy"]).select("node", F.col("parent").alias("label"))
 
 
 def clusters(edges: DataFrame) -> DataFrame:
