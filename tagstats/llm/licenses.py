@@ -61,15 +61,20 @@ def _ascending(places: list[int]) -> list[int]:
 
 
 def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
-    """Pairs of places, ascending in both lists, that hold equal words."""
+    """Pairs of places, ascending in both lists, that hold equal words.
+
+    Equal words next to an anchor are matched at once. The ends of the text are no
+    anchors, as the notice may be anywhere in it; without any anchor, the first place
+    of the notice's first word is taken for one.
+    """
     pairs: list[tuple[int, int]] = []
-    todo = [(0, len(text), 0, len(notice))]
+    todo = [(0, len(text), 0, len(notice), False, False)]
     while todo:
-        a, b, c, d = todo.pop()
-        while a < b and c < d and text[a] == notice[c]:
+        a, b, c, d, after, before = todo.pop()
+        while after and a < b and c < d and text[a] == notice[c]:
             pairs.append((a, c))
             a, c = a + 1, c + 1
-        while a < b and c < d and text[b - 1] == notice[d - 1]:
+        while before and a < b and c < d and text[b - 1] == notice[d - 1]:
             b, d = b - 1, d - 1
             pairs.append((b, d))
         here, there = Counter(text[a:b]), Counter(notice[c:d])
@@ -79,7 +84,13 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
         pairs += anchors
         if anchors:
             edges = [(a - 1, c - 1), *anchors, (b, d)]
-            todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k > i + 1 and m > j + 1]
+            last = len(anchors)
+            todo += [
+                (i + 1, k, j + 1, m, after or n > 0, before or n < last)
+                for n, ((i, j), (k, m)) in enumerate(zip(edges, edges[1:])) if k > i + 1 and m > j + 1
+            ]
+        elif not after and not before and notice and notice[0] in here:
+            todo.append((text.index(notice[0]), b, 0, d, True, False))
     return sorted(pairs)
 
 

@@ -10,9 +10,9 @@ fullest first, as those are the rarest. A second sketch of single bits, whose
 Hamming distance is also no more than the number of differing shingles, drops most
 wrong candidates before the sets themselves are compared.
 
-A group of documents with an equal cell is never turned into all its pairs. One
-document of it, the hub, is compared with the others; the group is looked at again,
-without its hub, only while it holds documents not known to be connected.
+A group of documents with an equal cell is not turned into all its pairs. First one
+document of it, the hub, is compared with the others. Only among documents that are
+then not known to be connected are sketches compared, and likely pairs verified.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstats.llm.blocks import BUCKET_BYTES, group_count, text_bytes
@@ -195,11 +195,28 @@ def _saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _few_bits_differ() -> Column:
-    """Whether the sizes and sketches of two documents allow a similarity of 0.8."""
-    distance = sum((F.bit_count(F.col(f"hub_{i}").bitwiseXOR(F.col(f"doc_{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    smaller, larger = F.least("hub_n", "doc_n"), F.greatest("hub_n", "doc_n")
-    return (5 * smaller >= 4 * larger) & (9 * distance <= smaller + larger)
+def _likely_pairs(table: pa.Table) -> pa.Table:
+    """Of documents that share a key but are not known to be connected, the pairs whose
+    sizes and sketches allow a similarity of 0.8."""
+    table = table.sort_by("key")
+    key, doc, label, size = (table[name].to_numpy() for name in ("key", "doc", "label", "n"))
+    sketch = np.stack([table[f"s{i}"].to_numpy() for i in range(SKETCH_WORDS)], 1).view(np.uint64)
+    cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
+    found = [np.zeros((0, 2), np.int64)]
+    for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        _, which, counts = np.unique(label[begin:end], return_inverse=True, return_counts=True)
+        most = which == np.argmax(counts)
+        # Of two documents that are apart, one at least is outside the largest component.
+        for i in (begin + np.flatnonzero(~most)).tolist():
+            rest = begin + np.flatnonzero((label[begin:end] != label[i]) & (most | (doc[begin:end] > doc[i])))
+            both = size[rest] + size[i]
+            rest = rest[(9 * np.minimum(size[rest], size[i]) >= 4 * both)]
+            distance = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(1, dtype=np.int64)
+            rest = rest[9 * distance <= size[rest] + size[i]]
+            if len(rest):
+                found.append(np.stack([np.minimum(doc[rest], doc[i]), np.maximum(doc[rest], doc[i])], 1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "doc"])
 
 
 def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,32 +241,25 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = members.select("doc").distinct()
     sets = _saved(with_computed(named.join(wanted, "doc", "left_semi"), "set binary", _pack_set).drop("text"), "shingles")
 
-    links, labels, hubs_per_key = _saved(copies, "links"), None, 1
-    while True:
-        if labels is not None:
-            members = members.join(labels, "doc", "left").select("key", "doc", F.coalesce("label", "doc").alias("label"))
-        else:
-            members = members.withColumn("label", F.col("doc"))
-        share = F.pmod(F.xxhash64("doc"), F.lit(hubs_per_key))
-        hubs = members.groupBy("key", share.alias("share")).agg(F.min_by(F.struct("doc", "label"), "doc").alias("hub"))
-        apart = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        hubs = hubs.join(apart, "key", "left_semi").select("key", F.col("hub.doc").alias("hub"), F.col("hub.label").alias("hub_label"))
-        open_pairs = members.join(hubs, "key").where(F.col("label") != F.col("hub_label")).select("hub", "doc").distinct()
-        pairs = _saved(open_pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        side = lambda name: facts.select(F.col("doc").alias(name), F.col("n").alias(f"{name}_n"), *[F.col(s).alias(f"{name}_{i}") for i, s in enumerate(sketch)])
-        likely = pairs.join(side("hub"), "hub").join(side("doc"), "doc").where(_few_bits_differ()).select("hub", "doc")
-        both = likely.join(sets.select("doc", F.col("set").alias("doc_set")), "doc").join(
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.select("doc", F.col("set").alias("doc_set")), "doc").join(
             sets.select(F.col("doc").alias("hub"), F.col("set").alias("hub_set")), "hub"
         )
-        similar = both.mapInArrow(_similar, "hub long, doc long").select(F.col("hub").alias("tag_a"), F.col("doc").alias("tag_b"))
-        links = _saved(links.unionByName(similar), "links")
-        labels = connected_components(links).withColumnRenamed("node", "doc")
-        members = _saved(members.join(apart, "key", "left_semi").join(hubs.select("key", F.col("hub").alias("doc")), ["key", "doc"], "left_anti").select("key", "doc"), "cells")
-        hubs_per_key *= 4
-    if labels is None:
-        labels = connected_components(links).withColumnRenamed("node", "doc")
+        return both.mapInArrow(_similar, "hub long, doc long").select(F.col("hub").alias("tag_a"), F.col("doc").alias("tag_b"))
+
+    hubs = members.groupBy("key").agg(F.min("doc").alias("hub"))
+    stars = members.join(hubs, "key").where("doc != hub").select("hub", "doc").distinct()
+    links = _saved(copies.unionByName(similar(stars)), "links")
+    labels = connected_components(links).withColumnRenamed("node", "doc")
+    labelled = members.join(labels, "doc", "left").select("key", "doc", F.coalesce("label", "doc").alias("label"))
+    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    still_open = labelled.join(apart, "key", "left_semi").join(facts, "doc")
+    dealt = still_open.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")).groupBy("bucket")
+    likely = dealt.applyInArrow(_likely_pairs, "hub long, doc long").distinct()
+    more = _saved(similar(likely), "links")
+    if not more.isEmpty():
+        labels = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc")
     return facts.join(labels, "doc", "left").select(
         F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("label", "doc").alias("component_id")
     )

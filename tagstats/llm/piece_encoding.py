@@ -23,7 +23,7 @@ MARKER = "▁"
 SPACE = 32
 UNKNOWN_PENALTY = 10.0
 NO_PIECE = -1
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 @dataclass
