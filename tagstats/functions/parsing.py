@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count: base-10 digits with an optional sign, optionally padded with spaces.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 # Post creation time as captured, e.g. "Sun Mar 01 00:04:02 +0000 2026", after
 # the line has been lower-cased. The weekday is checked for shape only.
-CREATED_AT_PATTERN = r"^[a-z]{3} ([a-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})$"
+CREATED_AT_PATTERN = r"^[a-z]{3} ([a-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4})\z"
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tagstats.sources.scratch import checkpoint
 
 LABEL_COPIES = 16
-RANK_CHECK_EVERY = 10
+RANK_CHECK_EVERY = 6
+RANK_TOLERANCE = 1e-4
 DAMPING = 0.85
-MAX_RANK_ROUNDS = 300
 
 
 def post_pairs(posts: DataFrame) -> DataFrame:
@@ -80,59 +80,40 @@ def clusters(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("hashtag"), F.col("label").alias("cluster"), "size")
 
 
-def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING, tol: float | None = None,
+def pagerank(edges: DataFrame, weight: str = "posts", damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
              src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
-    """Weighted PageRank of an undirected graph with uniform teleport.
-
-    A node passes its score to neighbours in proportion to edge weight. Rounds
-    continue until the L1 change of the scores is below ``tol``; the error left
-    is then below ``tol * damping / (1 - damping)``. The default ``tol`` is
-    ``1e-6 / V``, which keeps every score within 1e-4 relative of the fixed
-    point down to scores of ``1 / (10 V)`` (the bound needs 1.76e-6 / V).
-    Convergence is checked every ``RANK_CHECK_EVERY`` rounds, at a checkpoint.
-
-    Each round joins edge shares to scores on the source node (left to the
-    adaptive planner: a broadcast of the scores when their measured size is
-    small, else a sort-merge join whose skewed partitions, such as a hub
-    hashtag's arcs, are split) and sums inflow per target node with map-side
-    combining, so a hub's inflow is pre-summed in every task.
+    """Weighted PageRank of an undirected graph with uniform teleport; no rows without edges.
+
+    A node passes its score to neighbours in proportion to edge weight. Scores start
+    from each node's share of all edge weight, which a round without teleport leaves
+    as it is. So if no score changes by more than ``r`` times its node's share, later
+    rounds change none by more than ``damping`` times that, and what is still to come
+    is at most ``r * damping / (1 - damping)`` shares. Rounds go on until that is within
+    ``tolerance`` of every score above a tenth of the mean.
+
+    Each round joins edge shares to scores on the source node and sums inflow per
+    target node with map-side combining, so a hub's inflow is pre-summed in every task.
     """
     arcs = _both_directions(edges, src, dst, (weight,))
     out_weight = arcs.groupBy("src").agg(F.sum(weight).alias("__out"))
-    raw_shares = checkpoint(
-        arcs.join(out_weight, "src").select("src", "dst", (F.col(weight) / F.col("__out")).alias("share"))
-    )
-    shares = raw_shares.cache()
-    nodes = checkpoint(raw_shares.select(F.col("src").alias("node")).distinct())
-    count = nodes.count()
+    shares = checkpoint(arcs.join(out_weight, "src").select("src", "dst", (F.col(weight) / F.col("__out")).alias("share"), "__out"))
+    nodes = checkpoint(shares.select("src", "__out").distinct())
+    count, total = nodes.agg(F.count(F.lit(1)), F.sum("__out")).first()
+    scores = nodes.select("src", (F.col("__out") / F.lit(float(total or 1))).alias("score"))
+    if not count:
+        return scores.withColumnRenamed("src", "hashtag")
     teleport = (1.0 - damping) / count
-    tol = tol if tol is not None else 1e-6 / count
-    scores = checkpoint(nodes.select(F.col("node").alias("src"), F.lit(1.0 / count).alias("score")))
-    cached: list[DataFrame] = []
-    for round_no in range(1, MAX_RANK_ROUNDS + 1):
-        inflow = (
-            shares.join(scores, "src")
-            .select(F.col("dst").alias("src"), (F.col("share") * F.col("score")).alias("part"))
-            .groupBy("src")
-            .agg(F.sum("part").alias("inflow"))
-        )
-        # Every node has an edge, so every node receives inflow each round.
-        fresh = inflow.select("src", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
-        if round_no % RANK_CHECK_EVERY:
-            # Only the round before a check is read twice (by the next round
-            # and by the check); the others are plain lineage up to the checkpoint.
-            scores = fresh.cache() if round_no % RANK_CHECK_EVERY == RANK_CHECK_EVERY - 1 else fresh
-            if scores.is_cached:
-                cached.append(scores)
-            continue
-        fresh = checkpoint(fresh)
-        delta = fresh.join(scores.withColumnRenamed("score", "old"), "src").agg(
-            F.sum(F.abs(F.col("score") - F.col("old")))
-        ).first()[0]
-        for frame in cached:
-            frame.unpersist()
-        cached, scores = [], fresh
-        if delta < tol:
-            break
-    shares.unpersist()
-    return scores.select(F.col("src").alias("hashtag"), "score")
+    part = F.col("__out") / F.lit(float(total))
+    while True:
+        for _ in range(RANK_CHECK_EVERY):
+            before = scores
+            inflow = shares.join(scores, "src").groupBy(F.col("dst").alias("src")).agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+            scores = inflow.select("src", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
+        last = checkpoint(scores.join(before.withColumnRenamed("score", "old"), "src").join(nodes, "src"))
+        change, most = last.agg(
+            F.max(F.abs(F.col("score") - F.col("old")) / part),
+            F.max(F.when(F.col("score") > F.lit(0.1 / count), part / F.col("score"))),
+        ).first()
+        scores = last.select("src", "score")
+        if change * damping / (1 - damping) * most <= tolerance:
+            return scores.withColumnRenamed("src", "hashtag")

@@ -24,7 +24,7 @@ _CLEAN_TEXT = (
 def language_pipeline(label: str = "label_lang") -> Pipeline:
     stages = [
         SQLTransformer(statement=_CLEAN_TEXT),
-        RegexTokenizer(inputCol="clean_text", outputCol="words", pattern="\\W+", toLowercase=False),
+        RegexTokenizer(inputCol="clean_text", outputCol="words", pattern="[^\\p{L}\\p{N}_]+", toLowercase=False),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="f1", numFeatures=NUM_FEATURES),
         HashingTF(inputCol="pairs", outputCol="f2", numFeatures=NUM_FEATURES),

@@ -17,7 +17,6 @@ from tagstats.sources.scratch import checkpoint
 
 # Above this n a top-n is taken from a full parallel ranking instead of a
 # per-partition heap merged in one place.
-TAKE_ORDERED_LIMIT = 10_000
 # Buckets a group is split into before its per-group top-k.
 TOP_K_SALT_BUCKETS = 32
 
@@ -79,15 +78,10 @@ def full_ranking(counts: DataFrame, value: str = "cnt", key: str = "hashtag", po
 def top_n(counts: DataFrame, n: int, value: str = "cnt", key: str = "hashtag") -> DataFrame:
     """The min(n, M) highest rows, ordered count descending then key descending.
 
-    ``n = 0`` gives no rows; a negative ``n`` is an error. Small ``n`` plans as
-    a per-partition top-n merged once (``TakeOrderedAndProject``); large ``n``
-    uses :func:`full_ranking` so no single task holds n rows.
+    ``n = 0`` gives no rows; a negative ``n`` is an error.
     """
     _check_n(n)
-    if n <= TAKE_ORDERED_LIMIT:
-        return counts.orderBy(*rank_order(value, key)).limit(n)
-    ranked = full_ranking(counts, value, key, position="__pos")
-    return ranked.where(F.col("__pos") <= n).orderBy("__pos").drop("__pos")
+    return counts.orderBy(*rank_order(value, key)).limit(n)
 
 
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,

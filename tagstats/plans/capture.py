@@ -124,8 +124,8 @@ def clean_then_count_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame
     """Cleaning job written to files, read back by the weighted counting job.
 
     The cleaned lines go to a fresh folder of their own under the session's
-    checkpoint folder; the counts are written as ``hashtag<TAB>cnt`` text next
-    to them, and the result is read back from that text.
+    checkpoint folder; the counts are also written as ``hashtag<TAB>cnt`` text
+    next to them.
     """
     work = scratch.scratch_path(spark, "clean-then-count")
     cleaned_dir, counts_dir = f"{work}/cleaned", f"{work}/counts"
@@ -133,7 +133,7 @@ def clean_then_count_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame
     text.write_lines(encoded.orderBy("json"), cleaned_dir)
     counts = jobs.count_cleaned(text.scan_text_lines(spark, cleaned_dir), weighted=True, on_error="fail")
     text.sink_kv_text(counts, counts_dir)
-    return ranking.sort_by_key(text.scan_kv_counts(spark, counts_dir, on_error="fail"))
+    return ranking.sort_by_key(counts)
 
 
 def export_hashtag_counts_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ def predict_post_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language for held-out labelled posts and for posts whose
     language is missing or undetermined (``und``)."""
     posts = latest_post_versions(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
-    posts = posts.select("post_id", "text", "lang").persist()
+    posts = posts.select("post_id", "text", "lang")
     lang = F.lower("lang")
     held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
     labelled = posts.where(lang.isin(*KNOWN_LANGUAGES)).withColumn("label_lang", lang)
     model = language.train(labelled.where(~held).select("text", "label_lang"))
-    unknown = posts.where(lang.isNull() | (lang == F.lit("und"))).select("post_id", "text", F.lit(False).alias("held_out"))
+    unknown = posts.where(lang.isNull() | (F.col("lang") == F.lit("und"))).select("post_id", "text", F.lit(False).alias("held_out"))
     scored_rows = labelled.where(held).select("post_id", "text", F.lit(True).alias("held_out")).unionByName(unknown)
     return language.predict(model, scored_rows).select("post_id", "predicted_lang", "held_out")
 

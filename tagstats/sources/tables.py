@@ -15,27 +15,19 @@ TWEETS = "tweets"
 CLEANED_LINES = "cleaned_lines"
 TAG_COUNTS = "tag_counts"
 
+READ_PARTITIONS = "spark.tagstats.readPartitions"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's default parallelism when
-    its scan yields fewer partitions (a small input stored as one row group
-    would otherwise be decoded by a single task). Large inputs, which already
-    split into many partitions, are returned unchanged, so they are never
-    shuffled for this."""
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (remote clients) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < target else df
-
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table, split as its files are.
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """A stored table; small single-split tables are spread over the cores."""
+    A table of few, large row groups is read by as few tasks. A session can ask for
+    more with :data:`READ_PARTITIONS`, at the price of a shuffle of the rows as read.
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -8,6 +8,7 @@ import pytest
 from tagstats.operators import ranking
 from tagstats.operators.counting import sum_by_key
 from tagstats.plans import counts, jobs, typed
+from tagstats.sources.text import parse_count_lines
 from tests import bruteforce as bf
 from tests.conftest import read_rows
 
@@ -106,34 +107,35 @@ def test_count_job_fails_on_bad_line(spark):
     assert [tuple(r) for r in jobs.count_cleaned(lines, weighted=True, on_error="drop").collect()] == [("a", 2)]
 
 
-F4 = [("agua", 1), ("brisa", 2), ("cielo", 1), ("dÍa", 1), ("día", 1), ("faro", 2), ("luna", 2),
-      ("mar", 2), ("sol", 2), ("trigo", 1), ("valle", 1)]
+# Made-up counts: a tie of three at the fourth place, one key with two counts, an accented pair.
+RANKED = [("nube", 9), ("duna", 7), ("alba", 4), ("lago", 3), ("café", 3), ("cafÉ", 3), ("duna", 2), ("río", 1)]
 
 
 @pytest.fixture(scope="module")
-def f4(spark):
-    return spark.createDataFrame(F4, "hashtag string, cnt long").repartition(3)
+def ranked_counts(spark):
+    return spark.createDataFrame(sorted(RANKED), "hashtag string, cnt long").repartition(3)
 
 
-def test_top_n_orders(spark, f4):
-    def top(n):
-        return [r.hashtag for r in ranking.top_n(f4, n).collect()]
+@pytest.mark.parametrize("n", [0, 2, 4, 5, 8, 20_000])
+def test_top_n_orders(ranked_counts, n):
+    assert [tuple(r) for r in ranking.top_n(ranked_counts, n).collect()] == RANKED[:n]
 
-    assert top(0) == []
-    assert top(3) == ["sol", "mar", "luna"]
-    assert top(10) == ["sol", "mar", "luna", "faro", "brisa", "valle", "trigo", "día", "dÍa", "cielo"]
-    assert top(11) == top(10) + ["agua"]
+
+def test_top_n_refuses_negative(ranked_counts):
     with pytest.raises(ValueError):
-        ranking.top_n(f4, -1)
+        ranking.top_n(ranked_counts, -1)
+
+
+def test_sort_and_full_ranking(ranked_counts):
+    assert [r.hashtag for r in ranking.sort_by_key(ranked_counts).collect()] == ["alba", "cafÉ", "café", "duna", "duna", "lago", "nube", "río"]
+    ranked = ranking.full_ranking(ranked_counts).orderBy("position").collect()
+    assert [(r.hashtag, r.cnt, r.position) for r in ranked] == [(*row, i) for i, row in enumerate(RANKED, 1)]
 
 
-def test_sort_and_full_ranking(spark, f4):
-    assert [r.hashtag for r in ranking.sort_by_key(f4).collect()] == [k for k, _ in F4]
-    ranked = ranking.full_ranking(f4).orderBy("position").collect()
-    assert [r.position for r in ranked] == list(range(1, 12))
-    assert [r.hashtag for r in ranked][:10] == [r.hashtag for r in ranking.top_n(f4, 10).collect()]
-    big = ranking.top_n(f4, ranking.TAKE_ORDERED_LIMIT + 1).collect()
-    assert [r.hashtag for r in big] == [r.hashtag for r in ranked]
+@pytest.mark.parametrize("line", ["a\t5\r", "a\t5\n", "a\t5 x"])
+def test_counts_with_trailing_text_are_rejected(spark, line):
+    parsed = parse_count_lines(spark.createDataFrame([(line,)], "value string")).first()
+    assert parsed.rejected and parsed.cnt is None
 
 
 def test_pairs_and_sums(spark):
