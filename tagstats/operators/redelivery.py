@@ -22,8 +22,11 @@ def first_arrivals(posts: DataFrame, carry: list[str] | None = None) -> DataFram
     return grouped.select("post_id", *[F.col(f"__first.{c}").alias(c) for c in ARRIVAL + carry], "copies")
 
 
-def one_per_post(posts: DataFrame, carry: list[str]) -> DataFrame:
-    """Posts with an id once each (earliest arrival), plus every post without an id."""
-    firsts = first_arrivals(posts, carry).select(*carry)
-    anonymous = posts.where(F.col("post_id").isNull()).select(*carry)
-    return firsts.unionByName(anonymous)
+def hashtags_once_per_post(posts: DataFrame) -> DataFrame:
+    """Counts per ``hashtag`` where a post id counts once, with its earliest arrival's
+    hashtag. Posts without an id all count, summed per hashtag in the same aggregation."""
+    anonymous = F.when(F.col("post_id").isNull(), F.col("hashtag")).alias("__anonymous")
+    first = F.min(F.struct(*ARRIVAL, "hashtag"))["hashtag"].alias("hashtag")
+    once = posts.groupBy("post_id", anonymous).agg(first, F.count(F.lit(1)).alias("__lines"))
+    cnt = F.when(F.col("post_id").isNull(), F.col("__lines")).otherwise(F.lit(1)).alias("cnt")
+    return once.select("hashtag", cnt).groupBy("hashtag").agg(F.sum("cnt").alias("cnt"))

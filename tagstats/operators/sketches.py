@@ -1,64 +1,20 @@
-"""Bounded-memory summaries: heavy hitters by Misra-Gries counters.
-
-Each task condenses its rows into at most ``k`` counters (the Misra-Gries
-summary, whose counts undercount by at most n / (k + 1) for n rows seen). The
-summaries of all tasks are merged with one aggregation over at most
-``tasks * k`` rows and reduced again, so memory stays bounded whatever the
-number of distinct keys, and every key above n / (k + 1) survives.
-"""
+"""Summaries in bounded memory: the most frequent hashtags."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "hashtag string, est_cnt long, seen long"
-
-
-def _summarise(k: int):
-    """Per-task summariser for ``mapInPandas``. Its helpers are nested so that
-    the function ships to Python workers by value, with no import of this package."""
-
-    def reduce(counts: pd.Series) -> pd.Series:
-        # Misra-Gries reduction to at most k counters.
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            tags = batch["hashtag"].dropna()
-            seen += len(tags)
-            summary = reduce(summary.add(tags.value_counts(), fill_value=0).astype("int64"))
-        counters = pd.DataFrame(
-            {"hashtag": summary.index.astype(object), "est_cnt": summary.to_numpy(dtype="int64"), "seen": 0}
-        )
-        total = pd.DataFrame({"hashtag": [None], "est_cnt": [0], "seen": [seen]})
-        yield pd.concat([counters, total], ignore_index=True)
-
-    return run
 
+def heavy_hitters(occurrences: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Hashtags whose share of all rows exceeds ``support``, with estimated counts.
 
-def heavy_hitters(occurrences: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Keys whose share of all rows exceeds ``support``, with counts that
-    undercount by at most ``error`` of all rows. No key below
-    ``support - error`` of all rows is reported.
+    One aggregation fills a mergeable sketch of ``tracked`` counters. Its estimates are
+    off by a few rows in ``tracked`` at most, so hashtags from three quarters of
+    ``support`` on are returned, and none below half of it.
     """
-    k = int(1.0 / error)
-    summaries = occurrences.select("hashtag").mapInPandas(_summarise(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("hashtag").agg(F.sum("est_cnt").alias("est_cnt"), F.sum("seen").alias("seen"))
-    total = merged.agg(F.sum("seen")).scalar()
-    counters = merged.where(F.col("hashtag").isNotNull())
-    # Second reduction of the merged counters: subtract the (k+1)-th largest
-    # count, found by a per-partition top-(k+1) merged once.
-    largest = counters.orderBy(F.col("est_cnt").desc()).limit(k + 1)
-    cut = largest.agg(F.when(F.count(F.lit(1)) > k, F.min("est_cnt")).otherwise(F.lit(0)))
-    cut_value = cut.scalar()
-    reduced = counters.select("hashtag", (F.col("est_cnt") - cut_value).alias("est_cnt"))
-    return reduced.where(F.col("est_cnt") > (F.lit(support - error) * total))
+    least = 0.75 * support
+    sketch = F.expr(f"approx_top_k(hashtag, {int(2 / support)}, {tracked})")
+    summary = occurrences.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total"))
+    found = summary.select("total", F.inline("top").alias("hashtag", "est_cnt"))
+    return found.where(F.col("est_cnt") > least * F.col("total")).select("hashtag", "est_cnt")

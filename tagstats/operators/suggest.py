@@ -1,11 +1,11 @@
 """Hashtag suggestion by word votes.
 
-A word that appeared in tagged posts votes for each leading hashtag in
-proportion to P(tag | word), weighted by its inverse document frequency
-log(N / df). A post's suggestion is the tag with the highest total vote (ties
-to the greater tag). Words found in more than ``max_df`` of the training posts
-get weight 0, like a stop list; that bounds how many (word, tag) rows a word
-can join to. A post none of whose words has a vote gets the most frequent tag.
+Every word of the tagged posts votes for the leading hashtag that it goes with most
+often (ties to the greater one). Its weight is the share of its posts with that
+hashtag, smoothed for rare words, times log(1 + N / df), so common words count little
+but count. A post's suggestion is the hashtag with the highest sum of votes (ties to
+the greater one). A word has one vote, so scoring makes one row per word of a post.
+A post none of whose words is known gets the most frequent hashtag.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tagstats.operators import counting, ranking
 
-MAX_DF = 0.05
-MIN_DF = 2
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 
@@ -25,17 +23,16 @@ def words_of(text: str = "text"):
     return F.array_distinct(F.regexp_extract_all(F.lower(cleaned), F.lit(WORD_PATTERN), 0))
 
 
-def train_votes(tagged: DataFrame, max_df: float = MAX_DF, min_df: int = MIN_DF) -> DataFrame:
-    """(word, tag, vote) from posts with a ``tag`` and ``text``."""
+def train_votes(tagged: DataFrame) -> DataFrame:
+    """(word, tag, vote), one row per word, from posts with a ``tag`` and ``text``."""
     posts = tagged.select("tag", words_of().alias("words"))
     total = posts.agg(F.count(F.lit(1))).scalar()
     pairs = posts.select("tag", F.explode("words").alias("word"))
-    per_pair = counting.count_by(pairs, "word", "tag", name="n")
-    df = per_pair.groupBy("word").agg(F.sum("n").alias("df"))
-    kept = df.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * total))
-    return per_pair.join(kept, "word").select(
-        "word", "tag", ((F.col("n") / F.col("df")) * F.log(total / F.col("df"))).alias("vote")
+    per_word = counting.count_by(pairs, "word", "tag", name="n").groupBy("word").agg(
+        F.max(F.struct("n", "tag")).alias("best"), F.sum("n").alias("df")
     )
+    weight = F.col("best.n") / (F.col("df") + 1) * F.log(1 + total / F.col("df"))
+    return per_word.select("word", "best.tag", weight.alias("vote"))
 
 
 def suggest(votes: DataFrame, posts: DataFrame, fallback_tags: DataFrame, key: str = "post_id") -> DataFrame:

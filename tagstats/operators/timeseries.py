@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tagstats.functions.parsing import utc_day, utc_hour_start
 from tagstats.operators import counting, ranking
+from tagstats.sources.scratch import checkpoint
 
 
 def with_event_time(cleaned: DataFrame) -> DataFrame:
@@ -28,6 +29,15 @@ def hourly_counts(timed: DataFrame) -> DataFrame:
     return counting.count_by(tags, "window_start", "hashtag")
 
 
+def rolling_counts(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Counts per hashtag of every ``hours``-long window that ends at a whole hour.
+    Each hour's count, not each post, goes to the windows that hold it."""
+    later = F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("later")
+    spread = hourly.select("window_start", "hashtag", "cnt", later)
+    end = F.timestamp_seconds(F.unix_seconds("window_start") + 3600 * F.col("later"))
+    return spread.groupBy(end.alias("window_end"), "hashtag").agg(F.sum("cnt").alias("cnt"))
+
+
 def top_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
     top = ranking.top_k_per_group(daily, ["day"], ranking.rank_order(), k)
     return top.select("day", "hashtag", "cnt", "rank")
@@ -35,7 +45,9 @@ def top_per_day(daily: DataFrame, k: int = 10) -> DataFrame:
 
 def rising(daily: DataFrame, k: int = 10) -> DataFrame:
     """Per day after the first day present, the k hashtags whose count grew most
-    over the day before (a missing day counts 0), growth > 0 only."""
+    over the day before (a missing day counts 0), growth > 0 only. The daily counts
+    are read three times, so they are computed once and stored."""
+    daily = checkpoint(daily)
     first_day = daily.agg(F.min("day")).scalar()
     prev = daily.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("cnt").alias("prev_cnt"))
     joined = (

@@ -50,6 +50,13 @@ def rising_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return timeseries.rising(daily_hashtag_counts(spark, tables_dir), k)
 
 
+def trending_rolling_24h(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The n leading hashtags of the last 24 hours, renewed every hour."""
+    counts = timeseries.rolling_counts(hourly_hashtag_counts(spark, tables_dir), 24)
+    top = ranking.top_k_per_group(counts, ["window_end"], ranking.rank_order(), n)
+    return top.select("window_end", "hashtag", "cnt", "rank")
+
+
 def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last event time of each leading hashtag, with its post count."""
     return timeseries.first_last_seen(_timed(spark, tables_dir))
@@ -81,7 +88,7 @@ def approx_distinct_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtags above 1% of all hashtag occurrences in Spanish posts, in bounded memory."""
     occurrences = counting.all_hashtags(cleaned_with(spark, tables_dir))
-    return sketches.heavy_hitters(occurrences, support=0.01, error=0.001)
+    return sketches.heavy_hitters(occurrences, support=0.01)
 
 
 def hashtag_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +157,7 @@ def trending_distinct_posts(spark: SparkSession, tables_dir: str, n: int = 10) -
     """Trending where each post id counts once, at its earliest arrival."""
     cleaned = cleaned_with(spark, tables_dir, "post_id", *redelivery.ARRIVAL)
     tagged = cleaned.select("post_id", *redelivery.ARRIVAL, cleaning.first_hashtag().alias("hashtag"))
-    once = redelivery.one_per_post(tagged, ["hashtag"])
-    return ranking.top_n(counting.count_by_hashtag(once), n)
+    return ranking.top_n(redelivery.hashtags_once_per_post(tagged), n)
 
 
 def sampled_trending(spark: SparkSession, tables_dir: str, n: int = 10,

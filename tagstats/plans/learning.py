@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstats.operators import counting, language, suggest
-from tagstats.plans.typed import first_tag, latest_post_versions
+from tagstats.plans.typed import first_tag, latest_columns
 
 # The languages the model is trained to recognise.
 KNOWN_LANGUAGES = ("en", "es", "pt", "fr", "ca", "it", "de")
@@ -17,7 +17,7 @@ HOLD_OUT_DIGIT = 7
 def predict_post_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language for held-out labelled posts and for posts whose
     language is missing or undetermined (``und``)."""
-    posts = latest_post_versions(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
+    posts = latest_columns(spark, tables_dir, "text", "lang").where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
     posts = posts.select("post_id", "text", "lang")
     lang = F.lower("lang")
     held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
@@ -35,7 +35,7 @@ def suggest_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: post_id, suggested_hashtag, score (the winning vote, 0 for the
     fallback), held_out, actual_hashtag (the held-out post's own leading tag).
     """
-    posts = latest_post_versions(spark, tables_dir).where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
+    posts = latest_columns(spark, tables_dir, "text", "entities").where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
     posts = posts.select("post_id", "text", first_tag().alias("tag"), F.size("entities.hashtags").alias("n_tags"))
     held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
     tagged = posts.where(F.col("tag").isNotNull())

@@ -6,7 +6,9 @@ the latest capture is the post's current version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstats.operators import counting, ranking
@@ -22,10 +24,10 @@ def typed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TWEETS)
 
 
-def latest_versions(posts: DataFrame) -> DataFrame:
-    """One row per post id: the capture with the greatest ``ingested_at``.
+def latest_versions(posts: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
+    """One row per post id with ``columns`` of the capture with the greatest ``ingested_at``.
     Aggregated per id with map-side combining, so no id's captures are gathered."""
-    cols = [c for c in POST_COLUMNS if c != "post_id"]
+    cols = [c for c in columns if c != "post_id"]
     latest = posts.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("__latest"))
     return latest.select("post_id", *[F.col(f"__latest.{c}").alias(c) for c in cols])
 
@@ -35,6 +37,11 @@ def latest_post_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(typed_posts(spark, tables_dir))
 
 
+def latest_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``post_id`` and ``columns`` of every post's most recent capture; no others are read."""
+    return latest_versions(typed_posts(spark, tables_dir), columns)
+
+
 def first_tag(entities: Column | None = None) -> Column:
     """First hashtag text of a typed post, lower-cased (null when absent)."""
     entities = entities if entities is not None else F.col("entities")
@@ -52,14 +59,26 @@ def qualifying(posts: DataFrame, lang: str = "es") -> DataFrame:
 
 def trending_typed_posts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Trending over the current version of every typed post."""
-    posts = qualifying(latest_post_versions(spark, tables_dir))
+    posts = qualifying(latest_columns(spark, tables_dir, "text", "lang", "entities"))
     tags = posts.select(first_tag().alias("hashtag")).where(F.col("hashtag").isNotNull())
     return ranking.top_n(counting.count_by_hashtag(tags), n)
 
 
+def trending_top_posts(spark: SparkSession, tables_dir: str, n: int = 10, m: int = 3) -> DataFrame:
+    """The m most reposted posts of each of the n trending hashtags."""
+    posts = qualifying(latest_columns(spark, tables_dir, "user_id", "text", "lang", "entities", "retweet_count"))
+    tagged = posts.select(first_tag().alias("hashtag"), "post_id", "user_id", "text", "retweet_count")
+    top = trending_typed_posts(spark, tables_dir, n)
+    order = F.row_number().over(Window.orderBy(*ranking.rank_order()))  # over n rows
+    ranked = top.select("hashtag", order.alias("hashtag_rank"))
+    most = [F.desc("retweet_count"), F.desc("post_id")]
+    best = ranking.top_k_per_group(tagged.join(ranked, "hashtag"), ["hashtag"], most, m, rank="post_rank", tie_key="post_id")
+    return best.select("hashtag", "hashtag_rank", "post_rank", "post_id", "user_id", "text", "retweet_count")
+
+
 def account_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each account leads a post with each hashtag, and when."""
-    posts = latest_post_versions(spark, tables_dir).select("user_id", first_tag().alias("hashtag"), "created_at")
+    posts = latest_columns(spark, tables_dir, "user_id", "entities", "created_at").select("user_id", first_tag().alias("hashtag"), "created_at")
     return posts.where(F.col("hashtag").isNotNull()).groupBy("user_id", "hashtag").agg(
         F.count(F.lit(1)).alias("posts"),
         F.min("created_at").alias("first_at"),

@@ -1,10 +1,7 @@
-"""Upsert jobs that merge input files, one file per batch in ascending name
-order, into a stored table that survives the job. Each file name is recorded
-as applied, so a rerun skips files already merged.
+"""Jobs that add input files to a stored table which survives the job.
 
-When the input is one table holding many files, every file's batch is
-computed in a single pass (grouped by file and key, then checkpointed), so
-the merges read that small table instead of scanning the input once per file.
+Files that an earlier run added are left out before anything is decoded. All new
+files are reduced in one grouped pass, and only their changes are written.
 """
 
 from __future__ import annotations
@@ -12,88 +9,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstats.operators import counting
 from tagstats.operators.decode import quarantine
 from tagstats.plans import jobs
-from tagstats.plans.counts import accepted_pairs
-from tagstats.sources.committed import CommittedTable, merge_aggregate
-from tagstats.sources.scratch import checkpoint, scratch_path
+from tagstats.sources import text
+from tagstats.sources.committed import CommittedTable, Layout
+from tagstats.sources.scratch import scratch_path
 from tagstats.sources.tables import TAG_COUNTS, TWEET_LINES, read_table
 
-CLEANED_POSTS_SCHEMA = "hashtags array<string>, text string, lang string, cnt long, first_file string"
-RUNNING_COUNTS_SCHEMA = "hashtag string, cnt long, batches long, last_file string"
-
-
-def batch_names(table: DataFrame, column: str = "file_name") -> list[str]:
-    """Distinct batch names in ascending order (one small row per input file)."""
-    return [row[0] for row in table.select(column).distinct().orderBy(column).collect()]
-
-
-CLEANED_KEYS = ["hashtags", "text", "lang"]
-
-
-def cleaned_per_file(lines: DataFrame) -> DataFrame:
-    """Distinct cleaned posts of every file with their count in that file."""
-    cleaned = jobs.cleaned_posts(lines, keys=["file_name"])
-    return counting.count_by(cleaned, "file_name", *CLEANED_KEYS)
-
-
-def merge_cleaned_file(table: CommittedTable, per_file: DataFrame, file_name: str) -> bool:
-    """Merge one file's distinct cleaned posts (from :func:`cleaned_per_file`) into ``table``."""
-    batch = per_file.where(F.col("file_name") == F.lit(file_name)).select(*CLEANED_KEYS, "cnt")
-    counted = batch.withColumn("first_file", F.lit(file_name))
-    merge = {"cnt": "sum", "first_file": "min"}
-    return table.apply(file_name, lambda cur: merge_aggregate(cur, counted, CLEANED_KEYS, merge))
-
-
-def quarantine_per_file(lines: DataFrame, path: str) -> None:
-    """Write invalid lines, with their code, under ``path`` partitioned by file;
-    a rerun replaces only the files it holds (dynamic partition overwrite)."""
-    bad = quarantine(lines).select("file_name", "line_no", "value", "received_at", "error")
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name").parquet(path))
+CLEANED_POSTS = Layout("hashtags array<string>, text string, lang string, cnt long, first_file string", {"cnt": "sum", "first_file": "min"})
+RUNNING_COUNTS = Layout("hashtag string, cnt long, batches long, last_file string", {"cnt": "sum", "batches": "sum", "last_file": "max"})
+QUARANTINED = Layout("file_name string, line_no long, value string, received_at timestamp, error string")
 
 
 def upsert_cleaned_posts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
-    """Merge each capture file's distinct cleaned posts into the table at
-    ``table_root``; invalid lines are skipped and written to
-    ``table_root/quarantine``."""
+    """Add the distinct cleaned posts of new capture files to the table at ``table_root``.
+    Invalid lines are skipped and added to the table at ``table_root/quarantine``."""
     captured = read_table(spark, tables_dir, TWEET_LINES)
-    quarantine_per_file(captured, f"{table_root.rstrip('/')}/quarantine")
-    lines = captured.select("file_name", "value")
-    per_file = checkpoint(cleaned_per_file(lines))
-    table = CommittedTable(spark, table_root, CLEANED_POSTS_SCHEMA)
-    for name in batch_names(lines):
-        merge_cleaned_file(table, per_file, name)
+    held = CommittedTable(spark, f"{table_root.rstrip('/')}/quarantine", QUARANTINED)
+    unchecked = held.not_applied(captured, "file_name")
+    held.add(quarantine(unchecked), unchecked.select("file_name").distinct())
+    table = CommittedTable(spark, table_root, CLEANED_POSTS)
+    lines = table.not_applied(captured.select("file_name", "value"), "file_name")
+    posts = jobs.cleaned_posts(lines, keys=["file_name"]).groupBy("hashtags", "text", "lang")
+    table.add(posts.agg(F.count(F.lit(1)).alias("cnt"), F.min("file_name").alias("first_file")), lines.select("file_name").distinct())
     return table.current()
 
 
 def upsert_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct cleaned posts with counts and first file, merged file by file."""
+    """Distinct cleaned posts with counts and first file."""
     return upsert_cleaned_posts_into(spark, tables_dir, scratch_path(spark, "cleaned-posts"))
 
 
-def sums_per_file(pairs: DataFrame) -> DataFrame:
-    """Per (file, hashtag): the sum of the file's accepted counts."""
-    return pairs.groupBy("file_name", "hashtag").agg(F.sum("cnt").alias("cnt"))
-
-
-def merge_count_file(table: CommittedTable, per_file: DataFrame, file_name: str) -> bool:
-    """Add one count file's per-hashtag sums (from :func:`sums_per_file`) to the running totals."""
-    batch = per_file.where(F.col("file_name") == F.lit(file_name)).select("hashtag", "cnt")
-    batch = batch.withColumns({"batches": F.lit(1).cast("bigint"), "last_file": F.lit(file_name)})
-    merge = {"cnt": "sum", "batches": "sum", "last_file": "max"}
-    return table.apply(file_name, lambda cur: merge_aggregate(cur, batch, ["hashtag"], merge))
-
-
 def upsert_running_counts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
-    per_file = checkpoint(sums_per_file(accepted_pairs(spark, tables_dir, keep=("file_name",))))
-    table = CommittedTable(spark, table_root, RUNNING_COUNTS_SCHEMA)
-    for name in batch_names(read_table(spark, tables_dir, TAG_COUNTS)):
-        merge_count_file(table, per_file, name)
+    """Add the accepted counts of new count files to the running totals at ``table_root``."""
+    table = CommittedTable(spark, table_root, RUNNING_COUNTS)
+    lines = table.not_applied(read_table(spark, tables_dir, TAG_COUNTS), "file_name")
+    per_file = text.parse_count_lines(lines).where("NOT rejected").groupBy("hashtag", "file_name").agg(F.sum("cnt").alias("cnt"))
+    totals = per_file.groupBy("hashtag").agg(
+        F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("batches"), F.max("file_name").alias("last_file")
+    )
+    table.add(totals, lines.select("file_name").distinct())
     return table.current()
 
 
 def upsert_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals per hashtag, merged count file by count file."""
+    """Running totals per hashtag over all count files."""
     return upsert_running_counts_into(spark, tables_dir, scratch_path(spark, "running-counts"))

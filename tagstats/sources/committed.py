@@ -1,76 +1,92 @@
-"""A table kept as versioned Parquet snapshots with a log of applied batches.
-
-Upserts need a merge that can be replayed safely. Each applied batch writes a
-complete new snapshot folder, and only then appends one row (batch id, version,
-snapshot folder) to the log. A batch id already in the log is skipped, so a
-replayed stream batch or a rerun file changes nothing. A crash between the two
-writes leaves an unreferenced snapshot that readers ignore. The log holds one
-small row per batch; the table itself is never passed through the driver.
+"""A stored table that grows by batches and counts each batch once.
+
+A batch writes only its own changes, to a new folder under ``changes``, and then one
+row per batch id to ``log``. Readers combine the changes that the log names, so what a
+batch writes does not depend on the size of the table, and a batch that failed halfway
+stays unseen. A batch id found in the log is not applied again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "batch_id string, version long, snapshot string"
+LOG_SCHEMA = "batch_id string, change string, version long"
+COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Columns of a stored table, and how changes add up to its rows.
+
+    ``combine`` names ``sum``, ``min`` or ``max`` for columns; rows that agree in all
+    others become one. Without it, rows stay as written. With ``latest``, only the
+    last batch's rows count.
+    """
+
+    schema: str
+    combine: dict[str, str] = field(default_factory=dict)
+    latest: bool = False
 
 
 class CommittedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
+        self.layout = layout
 
-    def _log(self) -> list:
+    def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def applied(self) -> set[str]:
-        """Ids of all batches merged so far."""
-        return {row.batch_id for row in self._log()}
+    def applied(self) -> DataFrame:
+        """``batch_id``, ``change`` and ``version`` of all batches so far."""
+        return self._read("log", LOG_SCHEMA)
 
-    def current(self) -> DataFrame:
-        """The latest committed snapshot (empty before the first batch)."""
-        log = self._log()
-        if not log:
-            return self.spark.createDataFrame([], self.schema)
-        latest = max(log, key=lambda row: row.version)
-        return self.spark.read.schema(self.schema).parquet(latest.snapshot)
-
-    def apply(self, batch_id: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch: ``merge(current) -> new table``. Returns False when
-        the batch was applied before and nothing was done."""
-        log = self._log()
-        if any(row.batch_id == batch_id for row in log):
-            return False
-        version = 1 + max((row.version for row in log), default=0)
-        snapshot = f"{self.root}/snapshots/v{version:09d}-{uuid.uuid4().hex}"
-        merged = merge(self.current())
-        merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(snapshot)
-        entry = self.spark.createDataFrame([(batch_id, version, snapshot)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return True
+    def holds(self, batch_id: str) -> bool:
+        return not self.applied().where(F.col("batch_id") == batch_id).isEmpty()
 
+    def not_applied(self, rows: DataFrame, batch_column: str) -> DataFrame:
+        """The rows whose batch, named in ``batch_column``, is still to be added."""
+        done = self.applied().select(F.col("batch_id").alias("__done"))
+        return rows.join(done, F.col(batch_column).eqNullSafe(F.col("__done")), "left_anti")
 
-def merge_aggregate(current: DataFrame, batch: DataFrame, keys: list[str], aggregates: dict[str, str]) -> DataFrame:
-    """Upsert by key: rows of the batch are combined with stored rows of the same
-    key by ``sum``, ``min`` or ``max`` per column; new keys are inserted."""
-    functions = {"sum": F.sum, "min": F.min, "max": F.max}
-    both = current.select(*keys, *aggregates).unionByName(batch.select(*keys, *aggregates))
-    return both.groupBy(*keys).agg(*[functions[how](col).alias(col) for col, how in aggregates.items()])
+    def current(self) -> DataFrame:
+        """The table's rows; none before the first batch."""
+        log = self.applied()
+        if self.layout.latest:
+            log = log.where(F.col("version") == log.agg(F.max("version")).scalar())
+        changes = self._read("changes", f"{self.layout.schema}, change string").join(log, "change", "left_semi").drop("change")
+        combine = self.layout.combine
+        if not combine:
+            return changes
+        keys = [name for name in changes.columns if name not in combine]
+        combined = changes.groupBy(*keys).agg(*[COMBINE[how](name).alias(name) for name, how in combine.items()])
+        return combined.select(*changes.columns)
+
+    def add(self, changes: DataFrame, batch: str | DataFrame) -> bool:
+        """Store the changes of a batch, or of all batches whose ids are the rows of a
+        one-column DataFrame. Returns False for a batch id that was applied before."""
+        if isinstance(batch, str):
+            if self.holds(batch):
+                return False
+            batch = self.spark.createDataFrame([(batch,)], "batch_id string")
+        change = uuid.uuid4().hex
+        version = self.applied().agg(F.coalesce(F.max("version"), F.lit(0)) + 1).first()[0]
+        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.layout.schema)]
+        changes.select(*columns).write.parquet(f"{self.root}/changes/change={change}")
+        entries = batch.toDF("batch_id").select("batch_id", F.lit(change).alias("change"), F.lit(version).cast("long").alias("version"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")  # one file, so it appears whole
+        return True
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,15 +97,3 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataF
         term = rows[k].eqNullSafe(probe[f"__key_{k}"])
         condition = term if condition is None else condition & term
     return rows.join(probe, condition, "left_anti")
-
-
-def merge_new_keys(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert batch rows whose key is not stored yet; stored rows stay as they are."""
-    fresh = without_keys_of(batch, current, keys)
-    return current.unionByName(fresh.select(*current.columns))
-
-
-def merge_replace(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace stored rows by the batch's rows of the same key; insert the rest."""
-    kept = without_keys_of(current, updates, keys)
-    return kept.unionByName(updates.select(*current.columns))

@@ -3,10 +3,9 @@ first-seen posts and cleaned-post upserts, kept exactly once across restarts.
 
 Sources are file streams read with a declared schema, so new capture files
 landing in a folder are picked up in arrival order. Progress lives in each
-query's checkpoint folder; every per-batch merge goes through a
-:class:`~tagstats.sources.committed.CommittedTable` keyed by the batch's epoch,
-so a batch replayed after a failure is applied once. Quarantine folders are
-written per epoch with overwrite, which is also replay-safe.
+query's checkpoint folder; every batch adds its changes to a
+:class:`~tagstats.sources.committed.CommittedTable` under the query's id and the
+batch's number, so a batch replayed after a failure counts once.
 """
 
 from __future__ import annotations
@@ -22,13 +21,17 @@ from tagstats.functions.parsing import utc_day, utc_hour_start
 from tagstats.operators import cleaning, counting, ranking
 from tagstats.operators.decode import decode_lines
 from tagstats.plans.typed import first_tag, qualifying
-from tagstats.sources.committed import CommittedTable, merge_aggregate, merge_new_keys, merge_replace, without_keys_of
+from tagstats.sources.committed import CommittedTable, Layout, without_keys_of
 
-COUNT_SCHEMA = "hashtag string, cnt long"
 HOURLY_SCHEMA = "window_start timestamp, hashtag string, cnt long"
-CLEANED_SCHEMA = "hashtags array<string>, text string, lang string, cnt long"
-FIRST_SEEN_SCHEMA = "post_id long, file_name string, line_no long, received_at timestamp"
-SEEN_IDS_SCHEMA = "post_id long"
+
+COUNTS = Layout("hashtag string, cnt long", {"cnt": "sum"})
+TOP = Layout("hashtag string, cnt long", latest=True)
+HOURLY = Layout(HOURLY_SCHEMA, {"cnt": "sum"})
+CLEANED = Layout("hashtags array<string>, text string, lang string, cnt long", {"cnt": "sum"})
+FIRST_SEEN = Layout("post_id long, file_name string, line_no long, received_at timestamp")
+SEEN_IDS = Layout("post_id long")
+QUARANTINED = Layout("file_name string, line_no long, value string, received_at timestamp, error string")
 
 
 @dataclass
@@ -74,9 +77,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _quarantine_batch(decoded: DataFrame, paths: StreamPaths, epoch: int) -> None:
-    bad = decoded.where(F.col("error").isNotNull()).select("file_name", "line_no", "value", "received_at", "error")
-    bad.write.mode("overwrite").parquet(f"{paths.quarantine}/epoch={epoch:012d}")
+def _batch_id(batch: DataFrame, epoch: int) -> str:
+    """Epochs start anew with a new checkpoint folder; the query's id does not recur."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{epoch}"
+
+
+def _quarantine_batch(decoded: DataFrame, paths: StreamPaths, batch_id: str) -> None:
+    CommittedTable(decoded.sparkSession, paths.quarantine, QUARANTINED).add(decoded.where(F.col("error").isNotNull()), batch_id)
 
 
 def _decoded(batch: DataFrame) -> DataFrame:
@@ -95,19 +102,19 @@ def hashtag_counts_stream(lines: DataFrame, paths: StreamPaths, publish_top: int
     With ``publish_top``, the top n of the counts so far replaces table ``top``
     after each batch."""
     spark = lines.sparkSession
-    counts_table = CommittedTable(spark, paths.table("counts"), COUNT_SCHEMA)
-    top_table = CommittedTable(spark, paths.table("top"), COUNT_SCHEMA)
+    counts_table = CommittedTable(spark, paths.table("counts"), COUNTS)
+    top_table = CommittedTable(spark, paths.table("top"), TOP)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         decoded = _decoded(batch)
         try:
-            _quarantine_batch(decoded, paths, epoch)
+            _quarantine_batch(decoded, paths, _batch_id(batch, epoch))
             counts = counting.count_by_hashtag(counting.leading_hashtags(_cleaned(decoded)))
-            counts_table.apply(str(epoch), lambda cur: merge_aggregate(cur, counts, ["hashtag"], {"cnt": "sum"}))
+            counts_table.add(counts, _batch_id(batch, epoch))
         finally:
             decoded.unpersist()
         if publish_top is not None:
-            top_table.apply(str(epoch), lambda cur: ranking.top_n(counts_table.current(), publish_top))
+            top_table.add(ranking.top_n(counts_table.current(), publish_top), _batch_id(batch, epoch))
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
@@ -130,13 +137,13 @@ def hourly_counts_stream(lines: DataFrame, paths: StreamPaths, available_now: bo
     """Hourly event-time counts of leading hashtags; late lines update their old
     hour, and changed windows are upserted into table ``hourly`` after each batch."""
     spark = lines.sparkSession
-    table = CommittedTable(spark, paths.table("hourly"), HOURLY_SCHEMA)
+    table = CommittedTable(spark, paths.table("hourly"), HOURLY)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         cleaned = _cleaned(decode_lines(batch)).where(F.col("created_at").isNotNull())
         tags = cleaned.select(utc_hour_start(F.col("created_at")).alias("window_start"), cleaning.first_hashtag().alias("hashtag"))
         hourly = counting.count_by(tags, "window_start", "hashtag")
-        table.apply(str(epoch), lambda cur: merge_aggregate(cur, hourly, ["window_start", "hashtag"], {"cnt": "sum"}))
+        table.add(hourly, _batch_id(batch, epoch))
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
@@ -162,17 +169,17 @@ def watermarked_hourly_stream(lines: DataFrame, paths: StreamPaths, delay: str =
     return _run(writer, available_now)
 
 
-LATE_SCHEMA = "day date, lines long, late_lines long, max_delay_s long"
+# The state store hands out running totals, which only grow: the greatest is the last.
+LATE = Layout("day date, lines long, late_lines long, max_delay_s long", {"lines": "max", "late_lines": "max", "max_delay_s": "max"})
 
 
 def late_arrival_stream(lines: DataFrame, paths: StreamPaths, late_after_s: int = 3600,
                         available_now: bool = True) -> StreamingQuery:
     """Per UTC day of posting: lines, lines later than ``late_after_s`` and the
     greatest delay, kept by Spark's state store (one small row per day) and
-    written in update mode: each batch's changed days replace their rows in
-    table ``late`` (replay-safe through the batch-id log)."""
+    written in update mode: each batch adds its changed days to table ``late``."""
     spark = lines.sparkSession
-    table = CommittedTable(spark, paths.table("late"), LATE_SCHEMA)
+    table = CommittedTable(spark, paths.table("late"), LATE)
     valid = decode_lines(lines).where(F.col("error").isNull() & F.col("created_at").isNotNull())
     delays = valid.select(
         utc_day(F.col("created_at")).alias("day"),
@@ -185,7 +192,7 @@ def late_arrival_stream(lines: DataFrame, paths: StreamPaths, late_after_s: int
     )
 
     def each_batch(updates: DataFrame, epoch: int) -> None:
-        table.apply(str(epoch), lambda cur: merge_replace(cur, updates, ["day"]))
+        table.add(updates, _batch_id(updates, epoch))
 
     writer = (
         per_day.writeStream.outputMode("update").foreachBatch(each_batch)
@@ -198,13 +205,13 @@ def distinct_posts_stream(lines: DataFrame, paths: StreamPaths, available_now: b
     """Pass each post id once: per batch the earliest arrival of each id not
     seen before is appended to table ``posts``, whose ids are the seen set."""
     spark = lines.sparkSession
-    table = CommittedTable(spark, paths.table("posts"), FIRST_SEEN_SCHEMA)
+    table = CommittedTable(spark, paths.table("posts"), FIRST_SEEN)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         valid = decode_lines(batch).where(F.col("error").isNull() & F.col("post_id").isNotNull())
         first = F.min(F.struct("received_at", "file_name", "line_no")).alias("a")
         earliest = valid.groupBy("post_id").agg(first).select("post_id", "a.file_name", "a.line_no", "a.received_at")
-        table.apply(str(epoch), lambda cur: merge_new_keys(cur, earliest, ["post_id"]))
+        table.add(without_keys_of(earliest, table.current(), ["post_id"]), _batch_id(batch, epoch))
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", paths.checkpoint)
     return _run(writer, available_now)
@@ -214,15 +221,14 @@ def clean_posts_upsert_stream(lines: DataFrame, paths: StreamPaths, available_no
     """Distinct cleaned posts with counts, merged into table ``posts`` after
     each batch; invalid lines go to the quarantine folder."""
     spark = lines.sparkSession
-    table = CommittedTable(spark, paths.table("posts"), CLEANED_SCHEMA)
+    table = CommittedTable(spark, paths.table("posts"), CLEANED)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         decoded = _decoded(batch)
         try:
-            _quarantine_batch(decoded, paths, epoch)
+            _quarantine_batch(decoded, paths, _batch_id(batch, epoch))
             counted = counting.dedup_with_count(cleaning.project_cleaned(_cleaned(decoded)))
-            keys = ["hashtags", "text", "lang"]
-            table.apply(str(epoch), lambda cur: merge_aggregate(cur, counted, keys, {"cnt": "sum"}))
+            table.add(counted, _batch_id(batch, epoch))
         finally:
             decoded.unpersist()
 
@@ -237,8 +243,8 @@ def typed_counts_stream(posts: DataFrame, paths: StreamPaths, lang: str = "es",
     table ``counts`` the totals; counts commit before ids, so a replay after a
     crash between the two recomputes the same new ids."""
     spark = posts.sparkSession
-    counts_table = CommittedTable(spark, paths.table("counts"), COUNT_SCHEMA)
-    seen_table = CommittedTable(spark, paths.table("seen"), SEEN_IDS_SCHEMA)
+    counts_table = CommittedTable(spark, paths.table("counts"), COUNTS)
+    seen_table = CommittedTable(spark, paths.table("seen"), SEEN_IDS)
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         first = batch.groupBy("post_id").agg(
@@ -248,8 +254,8 @@ def typed_counts_stream(posts: DataFrame, paths: StreamPaths, lang: str = "es",
         try:
             tags = qualifying(fresh, lang).select(first_tag().alias("hashtag")).where(F.col("hashtag").isNotNull())
             counts = counting.count_by_hashtag(tags)
-            counts_table.apply(str(epoch), lambda cur: merge_aggregate(cur, counts, ["hashtag"], {"cnt": "sum"}))
-            seen_table.apply(str(epoch), lambda cur: cur.unionByName(fresh.select("post_id")))
+            counts_table.add(counts, _batch_id(batch, epoch))
+            seen_table.add(fresh.select("post_id"), _batch_id(batch, epoch))
         finally:
             fresh.unpersist()
 
@@ -259,6 +265,6 @@ def typed_counts_stream(posts: DataFrame, paths: StreamPaths, lang: str = "es",
 
 __all__ = [
     "StreamPaths", "clean_posts_upsert_stream", "distinct_posts_stream", "file_stream",
-    "hashtag_counts_stream", "hourly_counts_stream", "late_arrival_stream", "merge_replace", "quarantine_stream",
+    "hashtag_counts_stream", "hourly_counts_stream", "late_arrival_stream", "quarantine_stream",
     "typed_counts_stream", "watermarked_hourly_stream",
 ]

@@ -30,14 +30,14 @@ def stream_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running leading-hashtag counts after the stream has caught up."""
     paths = _paths(spark, "stream-hashtag-counts")
     jobs.hashtag_counts_stream(_lines(spark, tables_dir), paths)
-    return ranking.sort_by_key(CommittedTable(spark, paths.table("counts"), jobs.COUNT_SCHEMA).current())
+    return ranking.sort_by_key(CommittedTable(spark, paths.table("counts"), jobs.COUNTS).current())
 
 
 def stream_trending_top(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The published top n after the stream has caught up."""
     paths = _paths(spark, "stream-trending-top")
     jobs.hashtag_counts_stream(_lines(spark, tables_dir), paths, publish_top=n)
-    published = CommittedTable(spark, paths.table("top"), jobs.COUNT_SCHEMA).current()
+    published = CommittedTable(spark, paths.table("top"), jobs.TOP).current()
     return ranking.sort_by_count(published)
 
 
@@ -53,7 +53,7 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly event-time counts, late lines included."""
     paths = _paths(spark, "stream-hourly")
     jobs.hourly_counts_stream(_lines(spark, tables_dir), paths)
-    return CommittedTable(spark, paths.table("hourly"), jobs.HOURLY_SCHEMA).current()
+    return CommittedTable(spark, paths.table("hourly"), jobs.HOURLY).current()
 
 
 def stream_hourly_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def stream_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post id once, as emitted by the stream."""
     paths = _paths(spark, "stream-distinct-posts")
     jobs.distinct_posts_stream(_lines(spark, tables_dir), paths)
-    posts = CommittedTable(spark, paths.table("posts"), jobs.FIRST_SEEN_SCHEMA).current()
+    posts = CommittedTable(spark, paths.table("posts"), jobs.FIRST_SEEN).current()
     return posts.select("post_id", "file_name", "line_no")
 
 
@@ -75,7 +75,7 @@ def stream_clean_posts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     """The distinct cleaned posts table maintained by the stream."""
     paths = _paths(spark, "stream-clean-posts")
     jobs.clean_posts_upsert_stream(_lines(spark, tables_dir), paths)
-    return CommittedTable(spark, paths.table("posts"), jobs.CLEANED_SCHEMA).current()
+    return CommittedTable(spark, paths.table("posts"), jobs.CLEANED).current()
 
 
 def stream_typed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_typed_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFra
     paths = _paths(spark, "stream-typed-counts")
     posts = jobs.file_stream(spark, table_path(tables_dir, TWEETS), TWEETS_SCHEMA)
     jobs.typed_counts_stream(posts, paths)
-    counts = CommittedTable(spark, paths.table("counts"), jobs.COUNT_SCHEMA).current()
+    counts = CommittedTable(spark, paths.table("counts"), jobs.COUNTS).current()
     return counts.where(F.col("cnt") > 0)
 
 
@@ -91,4 +91,4 @@ def stream_late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFram
     """The lateness report per day of posting, maintained over the capture stream."""
     paths = _paths(spark, "stream-late-arrivals")
     jobs.late_arrival_stream(_lines(spark, tables_dir), paths)
-    return CommittedTable(spark, paths.table("late"), jobs.LATE_SCHEMA).current()
+    return CommittedTable(spark, paths.table("late"), jobs.LATE).current()

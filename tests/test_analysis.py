@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tagstats.plans import analysis
+from tagstats.plans import analysis, capture
 from tests import bruteforce as bf
 from tests.conftest import read_rows
 
@@ -57,6 +57,18 @@ def test_daily_top_and_rising(spark, case):
     assert got_r == rising
 
 
+def test_trending_rolling_24h(spark, case):
+    tables, rows = case
+    windows = defaultdict(Counter)
+    for r in _timed(rows):
+        hour = r["created_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        for later in range(1, 25):
+            windows[hour + dt.timedelta(hours=later)][r["hashtags"][0]] += 1
+    expected = {(end, tag): (cnt, i + 1) for end, c in windows.items() for i, (tag, cnt) in enumerate(bf.top(c, 10))}
+    got = {(r.window_end, r.hashtag): (r.cnt, r.rank) for r in analysis.trending_rolling_24h(spark, tables).collect()}
+    assert got == expected
+
+
 def test_first_seen(spark, case):
     tables, rows = case
     seen = {}
@@ -180,7 +192,21 @@ def test_case_variants(spark, case):
     assert got == expected
 
 
-def test_sampled_trending_shape(spark, tables_small):
-    rows = analysis.sampled_trending(spark, tables_small).collect()
-    assert len(rows) <= 10
-    assert all(r.est_cnt >= r.sample_cnt for r in rows)
+def test_sampled_trending_estimates(spark, tables_mid):
+    exact = {r.hashtag: r.cnt for r in capture.trending_full_counts(spark, tables_mid).collect()}
+    rows = analysis.sampled_trending(spark, tables_mid).collect()
+    assert len(rows) == 10
+    assert [r.sample_cnt for r in rows] == sorted((r.sample_cnt for r in rows), reverse=True)
+    for r in rows:
+        assert r.est_cnt == 10 * r.sample_cnt
+        assert math.isclose(r.rel_error, r.sample_cnt**-0.5)
+        # five standard deviations of a count sampled at one in ten
+        assert abs(r.est_cnt - exact[r.hashtag]) <= 5 * math.sqrt(9 * exact[r.hashtag])
+
+
+def test_each_day_and_post_is_decoded_once(spark, tables_small):
+    for query in (analysis.approx_heavy_hitters, analysis.trending_distinct_posts):
+        plan = query(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1
+    # The daily counts are stored before they are compared, so no file is read again.
+    assert "parquet" not in analysis.rising_hashtags(spark, tables_small)._jdf.queryExecution().optimizedPlan().toString()

@@ -76,9 +76,8 @@ def test_most_repeated_posts(spark, case):
     tables, rows = case
     counted = Counter((tuple(r["hashtags"]), r["text"], r["lang"]) for r in bf.cleaned(rows))
     got = capture.most_repeated_posts(spark, tables).collect()
-    assert len(got) == min(10, len(counted))
-    best = sorted(counted.values(), reverse=True)[: len(got)]
-    assert [r.cnt for r in got] == best
+    order = sorted(counted.items(), key=lambda kv: (kv[1], kv[0][1].encode(), " ".join(kv[0][0]).encode()), reverse=True)
+    assert [((tuple(r.hashtags), r.text, r.lang), r.cnt) for r in got] == order[:10]
 
 
 def test_posts_per_language(spark, case):
@@ -115,8 +114,8 @@ def test_validation_by_file_and_quarantine(spark, case):
         s[1] += r["error"] is not None
         s[2] = r["received_at"] if s[2] is None else min(s[2], r["received_at"])
         s[3] = r["received_at"] if s[3] is None else max(s[3], r["received_at"])
-    got = {r.file_name: (r.lines, r.bad_lines) for r in capture.validation_summary_by_file(spark, tables).collect()}
-    assert got == {k: (v[0], v[1]) for k, v in per_file.items()}
+    got = {r[0]: list(r[1:]) for r in capture.validation_summary_by_file(spark, tables).select("file_name", "lines", "bad_lines", "first_received", "last_received").collect()}
+    assert got == {k: [v[0], v[1], *(t and t.replace(tzinfo=None) for t in v[2:])] for k, v in per_file.items()}
     bad = {(r.file_name, r.line_no): (r.value, r.error) for r in capture.quarantine_bad_lines(spark, tables).collect()}
     assert bad == {_key(r): (r["value"], r["error"]) for r in rows if r["error"] is not None}
 

@@ -1,6 +1,7 @@
 """Count-file and cleaned-line queries, their DuckDB statements and ranking operators."""
 
-from collections import Counter
+import datetime as dt
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -60,9 +61,16 @@ def test_percentiles(spark, tables):
 
 
 def test_latest_versions_sql(spark, tables):
-    got = {r.post_id: (r.ingested_at, r.retweet_count, r.text) for r in typed.latest_post_versions(spark, tables).collect()}
+    got = {r.post_id: r.asDict(recursive=True) for r in typed.latest_post_versions(spark, tables).collect()}
     rows = _duck(tables).execute(typed.LATEST_POST_VERSIONS_SQL).fetchall()
-    assert got == {r[0]: (r[10].replace(tzinfo=None), r[8], r[4]) for r in rows}
+    naive = [[v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r] for r in rows]
+    assert got == {r[0]: dict(zip(typed.POST_COLUMNS, r)) for r in naive}
+
+
+def test_typed_queries_read_only_their_columns(spark, tables):
+    plan = typed.account_hashtag_counts(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    read = plan[plan.index("ReadSchema") :]
+    assert "retweet" not in read and "screen_name" not in read and "lang" not in read and "user_mentions" not in read
 
 
 def test_typed_trending_and_accounts(spark, tables):
@@ -70,17 +78,22 @@ def test_typed_trending_and_accounts(spark, tables):
     for r in read_rows(tables, "tweets"):
         if r["post_id"] not in latest or r["ingested_at"] > latest[r["post_id"]]["ingested_at"]:
             latest[r["post_id"]] = r
-    counter, accounts = Counter(), Counter()
+    counter, accounts, behind = Counter(), defaultdict(list), defaultdict(list)
     for r in latest.values():
         tags = (r["entities"] or {}).get("hashtags") or []
         first = tags[0]["text"].lower() if tags and tags[0]["text"] is not None else None
         if first is not None:
-            accounts[(r["user_id"], first)] += 1
+            accounts[(r["user_id"], first)].append(r["created_at"].replace(tzinfo=None))
         if tags and r["text"] and (r["lang"] or "").lower() == "es" and first is not None:
             counter[first] += 1
+            behind[first].append((r["retweet_count"], r["post_id"], r["user_id"], r["text"]))
     assert [(r.hashtag, r.cnt) for r in typed.trending_typed_posts(spark, tables).collect()] == bf.top(counter, 10)
-    got = {(r.user_id, r.hashtag): r.posts for r in typed.account_hashtag_counts(spark, tables).collect()}
-    assert got == dict(accounts)
+    got = {(r.user_id, r.hashtag): (r.posts, r.first_at, r.last_at) for r in typed.account_hashtag_counts(spark, tables).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in accounts.items()}
+    top = {(tag, i + 1, j + 1, *post) for i, (tag, _) in enumerate(bf.top(counter, 10))
+           for j, post in enumerate(sorted(behind[tag], key=lambda p: p[:2], reverse=True)[:3])}
+    shown = typed.trending_top_posts(spark, tables).select("hashtag", "hashtag_rank", "post_rank", "retweet_count", "post_id", "user_id", "text")
+    assert set(map(tuple, shown.collect())) == top
 
 
 def test_cleaned_lines(spark, tables):

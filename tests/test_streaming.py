@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagstats.operators import ranking
 from tagstats.plans import analysis, capture, typed
 from tagstats.schemas import TWEET_LINES_SCHEMA, TWEETS_SCHEMA
-from tagstats.sources.committed import CommittedTable, merge_aggregate
+from tagstats.sources.committed import CommittedTable, Layout
 from tagstats.streaming import jobs
 
 PARTS = 4
@@ -55,11 +55,11 @@ def test_counts_and_top(spark, tables_small, workdir, lines_landing):
     paths = _paths(workdir, "counts")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA,
                         lambda s: jobs.hashtag_counts_stream(s, paths, publish_top=10))
-    got = CommittedTable(spark, paths.table("counts"), jobs.COUNT_SCHEMA).current()
+    got = CommittedTable(spark, paths.table("counts"), jobs.COUNTS).current()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, capture.trending_full_counts(spark, tables_small).collect()))
-    top = ranking.sort_by_count(CommittedTable(spark, paths.table("top"), jobs.COUNT_SCHEMA).current())
+    top = ranking.sort_by_count(CommittedTable(spark, paths.table("top"), jobs.TOP).current())
     assert [tuple(r) for r in top.collect()] == [tuple(r) for r in capture.trending_hashtags(spark, tables_small).collect()]
-    quarantined = spark.read.parquet(paths.quarantine).select("file_name", "line_no", "error")
+    quarantined = CommittedTable(spark, paths.quarantine, jobs.QUARANTINED).current().select("file_name", "line_no", "error")
     expected = capture.quarantine_bad_lines(spark, tables_small).select("file_name", "line_no", "error")
     assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -77,7 +77,7 @@ def test_hourly_counts(spark, tables_small, workdir, lines_landing):
     folders, landing = lines_landing
     paths = _paths(workdir, "hourly")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.hourly_counts_stream(s, paths))
-    got = CommittedTable(spark, paths.table("hourly"), jobs.HOURLY_SCHEMA).current()
+    got = CommittedTable(spark, paths.table("hourly"), jobs.HOURLY).current()
     expected = analysis.hourly_hashtag_counts(spark, tables_small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -95,7 +95,7 @@ def test_late_arrival_report(spark, tables_small, workdir, lines_landing):
     folders, landing = lines_landing
     paths = _paths(workdir, "late")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.late_arrival_stream(s, paths))
-    got = CommittedTable(spark, paths.table("late"), jobs.LATE_SCHEMA).current()
+    got = CommittedTable(spark, paths.table("late"), jobs.LATE).current()
     expected = analysis.late_arrival_report(spark, tables_small)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -104,7 +104,7 @@ def test_distinct_posts(spark, tables_small, workdir, lines_landing):
     folders, landing = lines_landing
     paths = _paths(workdir, "distinct")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.distinct_posts_stream(s, paths))
-    got = CommittedTable(spark, paths.table("posts"), jobs.FIRST_SEEN_SCHEMA).current().select("post_id", "file_name", "line_no")
+    got = CommittedTable(spark, paths.table("posts"), jobs.FIRST_SEEN).current().select("post_id", "file_name", "line_no")
     expected = analysis.distinct_posts_by_id(spark, tables_small).select("post_id", "file_name", "line_no")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -113,7 +113,7 @@ def test_clean_posts_upsert(spark, tables_small, workdir, lines_landing):
     folders, landing = lines_landing
     paths = _paths(workdir, "clean")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.clean_posts_upsert_stream(s, paths))
-    got = CommittedTable(spark, paths.table("posts"), jobs.CLEANED_SCHEMA).current()
+    got = CommittedTable(spark, paths.table("posts"), jobs.CLEANED).current()
     expected = capture.clean_posts(spark, tables_small)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
 
@@ -123,49 +123,71 @@ def test_typed_counts_each_post_once(spark, tables_small, workdir):
     paths = _paths(workdir, "typed")
     _stream_in_two_runs(spark, folders, os.path.join(workdir, "typed-landing"), TWEETS_SCHEMA,
                         lambda s: jobs.typed_counts_stream(s, paths))
-    got = {r.hashtag: r.cnt for r in CommittedTable(spark, paths.table("counts"), jobs.COUNT_SCHEMA).current().collect()}
+    got = {r.hashtag: r.cnt for r in CommittedTable(spark, paths.table("counts"), jobs.COUNTS).current().collect()}
     posts = spark.read.parquet(os.path.join(tables_small, "tweets.parquet"))
     first = posts.groupBy("post_id").agg(F.min_by(F.struct("text", "lang", "entities"), "ingested_at").alias("p")).select("p.*")
     tags = typed.qualifying(first).select(typed.first_tag().alias("hashtag")).where("hashtag is not null")
     assert got == {r.hashtag: r["count"] for r in tags.groupBy("hashtag").count().collect()}
 
 
+COUNTS = Layout("hashtag string, cnt long", {"cnt": "sum"})
+
+
 def test_replayed_batch_applies_once(spark, workdir):
-    table = CommittedTable(spark, os.path.join(workdir, "t"), "hashtag string, cnt long")
+    table = CommittedTable(spark, os.path.join(workdir, "t"), COUNTS)
     batch = spark.createDataFrame([("a", 2), ("b", 1)], "hashtag string, cnt long")
+    assert table.current().collect() == []
+    assert table.add(batch, "7")
+    assert not table.add(batch, "7")
+    assert table.add(batch, "8")
+    assert sorted(map(tuple, table.current().collect())) == [("a", 4), ("b", 2)]
 
-    def merge(cur):
-        return merge_aggregate(cur, batch, ["hashtag"], {"cnt": "sum"})
 
-    assert table.apply("7", merge)
-    assert not table.apply("7", merge)
-    assert table.apply("8", merge)
-    assert sorted(map(tuple, table.current().collect())) == [("a", 4), ("b", 2)]
+def test_batches_write_only_their_changes(spark, workdir):
+    root = os.path.join(workdir, "t1")
+    table = CommittedTable(spark, root, COUNTS)
+    table.add(spark.range(1000).selectExpr("cast(id AS string) AS hashtag", "id AS cnt"), "large")
+    table.add(spark.createDataFrame([("5", 1)], "hashtag string, cnt long"), "small")
+    written = spark.read.parquet(os.path.join(root, "changes")).groupBy("change").count().collect()
+    assert sorted(row["count"] for row in written) == [1, 1000]
+    assert table.current().where("hashtag = '5'").collect()[0].cnt == 6
 
 
-def test_failed_merge_leaves_table_unchanged(spark, workdir):
-    table = CommittedTable(spark, os.path.join(workdir, "t2"), "hashtag string, cnt long")
+def test_failed_batch_leaves_table_unchanged(spark, workdir):
+    table = CommittedTable(spark, os.path.join(workdir, "t2"), COUNTS)
     first = spark.createDataFrame([("a", 1)], "hashtag string, cnt long")
-    assert table.apply("1", lambda cur: merge_aggregate(cur, first, ["hashtag"], {"cnt": "sum"}))
-    # A made-up batch whose merge fails while its snapshot is being written.
+    assert table.add(first, "1")
+    # A made-up batch that fails while it is written.
     broken = first.select("hashtag", F.when(F.lit(True), F.raise_error(F.lit("lost"))).cast("long").alias("cnt"))
     with pytest.raises(Exception):
-        table.apply("2", lambda cur: merge_aggregate(cur, broken, ["hashtag"], {"cnt": "sum"}))
+        table.add(broken, "2")
     assert [tuple(r) for r in table.current().collect()] == [("a", 1)]
-    assert table.applied() == {"1"}
-    assert table.apply("2", lambda cur: merge_aggregate(cur, first, ["hashtag"], {"cnt": "sum"}))
+    assert [r.batch_id for r in table.applied().collect()] == ["1"]
+    assert table.add(first, "2")
     assert [tuple(r) for r in table.current().collect()] == [("a", 2)]
 
 
+def test_new_checkpoint_adds_to_a_kept_table(spark, tables_small, workdir):
+    source = os.path.join(tables_small, "tweet_lines.parquet")
+    paths = _paths(workdir, "kept")
+    for name in ("first", "second"):
+        query = jobs.StreamPaths(os.path.join(workdir, name))
+        query.table = paths.table
+        jobs.hourly_counts_stream(jobs.file_stream(spark, source, TWEET_LINES_SCHEMA), query)
+    got = CommittedTable(spark, paths.table("hourly"), jobs.HOURLY).current()
+    expected = analysis.hourly_hashtag_counts(spark, tables_small).withColumn("cnt", 2 * F.col("cnt"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_odd_tables_counts_and_clean_upsert(spark, tables_odd, workdir):
     folders = _landing(spark, tables_odd, "tweet_lines", "received_at", workdir)
     landing = os.path.join(workdir, "odd-landing")
     counts_paths, clean_paths = _paths(workdir, "odd-counts"), _paths(workdir, "odd-clean")
     _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.hashtag_counts_stream(s, counts_paths))
-    got = CommittedTable(spark, counts_paths.table("counts"), jobs.COUNT_SCHEMA).current()
+    got = CommittedTable(spark, counts_paths.table("counts"), jobs.COUNTS).current()
     expected = capture.trending_full_counts(spark, tables_odd)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     _stream_in_two_runs(spark, folders, os.path.join(workdir, "odd-landing-2"), TWEET_LINES_SCHEMA,
                         lambda s: jobs.clean_posts_upsert_stream(s, clean_paths))
-    got_clean = CommittedTable(spark, clean_paths.table("posts"), jobs.CLEANED_SCHEMA).current()
+    got_clean = CommittedTable(spark, clean_paths.table("posts"), jobs.CLEANED).current()
     assert sorted(map(repr, got_clean.collect())) == sorted(map(repr, capture.clean_posts(spark, tables_odd).collect()))

@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tagstats.operators import suggest
 from tagstats.plans import capture, counts, learning, typed, upserts
+from tagstats.sources.committed import CommittedTable
 
 
 def test_upsert_cleaned_posts(spark, tables_small, workdir):
@@ -20,7 +22,7 @@ def test_upsert_cleaned_posts(spark, tables_small, workdir):
     assert {(tuple(r.hashtags), r.text, r.lang): r.first_file for r in got} == first
     again = upserts.upsert_cleaned_posts_into(spark, tables_small, root).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, got))
-    held = spark.read.parquet(os.path.join(root, "quarantine")).select("file_name", "line_no", "error")
+    held = CommittedTable(spark, os.path.join(root, "quarantine"), upserts.QUARANTINED).current().select("file_name", "line_no", "error")
     expected_bad = capture.quarantine_bad_lines(spark, tables_small).select("file_name", "line_no", "error")
     assert sorted(map(tuple, held.collect())) == sorted(map(tuple, expected_bad.collect()))
 
@@ -55,6 +57,19 @@ def test_suggestions_cover_every_target(spark, tables_small):
     assert any(r.held_out for r in got) and any(not r.held_out for r in got)
 
 
+def test_common_words_count_in_suggestions(spark):
+    # Made-up posts: "today" is in most of them, and goes with "sun" more often.
+    tagged = spark.createDataFrame([("sun", "today beach")] * 3 + [("rain", "today umbrella"), ("wind", "kite")], "tag string, text string")
+    votes = {r.word: (r.tag, r.vote) for r in suggest.train_votes(tagged).collect()}
+    assert set(votes) == {"today", "beach", "umbrella", "kite"}
+    assert votes["today"][0] == "sun" and 0 < votes["today"][1] < votes["beach"][1]
+    posts = spark.createDataFrame([(1, "today"), (2, "unheard")], "post_id long, text string")
+    most = spark.createDataFrame([("wind", 9)], "tag string, cnt long")
+    got = {r.post_id: r.suggested_hashtag for r in suggest.suggest(spark.createDataFrame(
+        [(w, *v) for w, v in votes.items()], "word string, tag string, vote double"), posts, most).collect()}
+    assert got == {1: "sun", 2: "wind"}
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
