@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,10 +95,34 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _regions(seeds: np.ndarray, reach: int, size: int) -> list[tuple[int, int]]:
-    """Runs of words around seeds; seeds further apart than a notice is long are apart."""
-    cuts = np.flatnonzero(np.diff(seeds) > reach) + 1
-    return [(max(0, int(run[0]) - reach), min(size, int(run[-1]) + SEED + reach)) for run in np.split(seeds, cuts)]
+def _places(words: np.ndarray, notice: np.ndarray, seeds: np.ndarray, least: float) -> Iterator[list[tuple[int, int]]]:
+    """The alignments of every copy of a notice that holds ``least`` words of it.
+
+    ``seeds`` are the words from which some of the notice's runs of three begin. The text
+    is aligned around the first seed, then from the end of what was found; where nothing
+    was, from half a notice further on, as a copy that begins there has later seeds too.
+    """
+    reach, free = len(notice), 0
+    while len(seeds):
+        seed = int(seeds[0])
+        begin = max(free, seed - reach)
+        pairs = [(begin + i, j) for i, j in align(words[begin : seed + 3 * reach].tolist(), notice.tolist())]
+        if len(pairs) >= least:
+            yield pairs
+            free = pairs[-1][0] + 1
+            seeds = seeds[np.searchsorted(seeds, free) :]
+        else:
+            seeds = seeds[np.searchsorted(seeds, seed + reach // 2, side="right") :]
+
+
+def _apart(places: list[tuple]) -> list[dict]:
+    """Of (matched words, name, coverage, start, end) that overlap, those with most matched words."""
+    kept: list[dict] = []
+    for _, name, coverage, start, end in sorted(places, key=lambda x: (-x[0], -x[2], x[3], x[1])):
+        at = bisect_left(kept, start, key=lambda x: x["start"])
+        if (at == 0 or kept[at - 1]["end"] <= start) and (at == len(kept) or kept[at]["start"] >= end):
+            kept.insert(at, {"name": name, "coverage": coverage, "start": start, "end": end})
+    return kept
 
 
 def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES, text: str = "text",
@@ -120,16 +145,9 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     def found(words: np.ndarray, grams: np.ndarray) -> list[dict]:
         places = []
         for name, notice, own in zip(names, known, seeds):
-            hits = np.flatnonzero(contains(own, grams))
-            for begin, end in _regions(hits, len(notice), len(words)) if len(hits) else []:
-                pairs = align(words[begin:end].tolist(), notice.tolist())
-                if len(pairs) >= least_coverage * len(notice):
-                    places.append((len(pairs), name, len(pairs) / len(notice), begin + pairs[0][0], begin + pairs[-1][0] + 1))
-        kept: list[dict] = []
-        for _, name, coverage, start, end in sorted(places, key=lambda x: (-x[0], -x[2], x[3], x[1])):
-            if all(end <= other["start"] or start >= other["end"] for other in kept):
-                kept.append({"name": name, "coverage": coverage, "start": start, "end": end})
-        return sorted(kept, key=lambda x: x["start"])
+            for pairs in _places(words, notice, np.flatnonzero(contains(own, grams)), least_coverage * len(notice)):
+                places.append((len(pairs), name, len(pairs) / len(notice), pairs[0][0], pairs[-1][0] + 1))
+        return _apart(places)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         result: list[list[dict]] = [[] for _ in range(len(batch))]

@@ -28,6 +28,12 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
+def _utc(time: str) -> Column:
+    """A timestamp as WARC writes it, in UTC whatever the session's time zone is."""
+    clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
                    captured_at: Column | None = None) -> None:
     """Write a record for each page to gzip-compressed WARC files in the new ``folder``.
@@ -54,7 +60,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         _header("WARC-Type", F.when(again, "revisit").otherwise("response")),
         _header("WARC-Record-ID", F.concat(F.lit(f"<{RECORD_ID}"), F.col("page_id"), F.lit(">"))),
         _header("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
-        _header("WARC-Date", F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", _utc("time")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _header("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to"), F.lit(">"))),
         _header("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),

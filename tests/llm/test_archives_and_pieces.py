@@ -27,6 +27,17 @@ def test_archives_round_trip(spark, workdir):
     assert web_archives.url_key("https://www.Shop.example.com:443/a#b") == "com,example,shop)/a"
 
 
+def test_capture_times_are_utc(spark, workdir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        pages = spark.createDataFrame([(1_700_000_000, "http://a.example.com/", "x")], "page_id long, url string, html string")
+        web_archives.write_archives(pages, f"{workdir}/zoned")
+        assert web_archives.read_archives(spark, f"{workdir}/zoned").first().captured_at == "2023-11-14T22:13:20Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.mark.parametrize("runs", [[], [[]], [[3]], [[1, 4], [], [2, 2, 9]], [[5, 6], [1], [1, 7], [0], [8]]])
 def test_merge_runs(runs):
     assert list(web_archives.merge_runs(runs)) == sorted(x for run in runs for x in run)

@@ -181,6 +181,22 @@ def test_licenses(spark):
     assert found == {1: [("MIT", 4, 9)], 2: [], 3: [], 4: [("Apache-2.0", 0, 8), ("CC-BY-NC-4.0", 9, 16)]}
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    # A text made up of one notice many times over, close together and far apart.
+    notice, between = "Released under the MIT License.", ["", "and the", "under the MIT", "one two three four five six seven eight nine ten"]
+    text, starts, at = [], [], 0
+    for i in range(400):
+        starts.append(at)
+        text += [notice, between[i % 4]]
+        at += 5 + len(between[i % 4].split())
+    long = licenses.NOTICES[-1][1]
+    rows = spark.createDataFrame([(1, "\n".join(text)), (2, f"{long}\n{long} it {long}")], "id int, text string")
+    found = {row.id: [x.start for x in row.licenses] for row in licenses.scan_licenses(rows).collect()}
+    assert found[1] == starts
+    size = licenses.scan_licenses(rows).where("id = 2").first().licenses[0].end
+    assert found[2] == [0, size, 2 * size + 1]
+
+
 def test_alignment_keeps_order():
     assert licenses.align([1, 2, 3, 9, 4], [7, 2, 3, 8, 4]) == [(1, 1), (2, 2), (4, 4)]
     assert licenses.align([5, 1, 2, 1, 2], [1, 2]) == [(1, 0), (2, 1)]
