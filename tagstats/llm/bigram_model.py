@@ -3,12 +3,11 @@
 Each bigram of the training texts is entered once for every power of two that its
 count reaches. Asking for level 1, 2, 3 and so on until one is missing gives the
 count, rounded down to a power of two. The filter has one segment for each bucket
-of bigrams, sized for the bigrams it holds, so it is built where they are counted
-and grows with the corpus, up to ``MAX_FILTER_BYTES``; beyond, all bigrams are
-still entered and only wrong hits become more frequent. The filter is broadcast.
+of bigrams, with ``BITS_PER_ENTRY`` for each entry, so it is built where they are
+counted, and wrong hits are as rare in a large corpus as in a small one.
 
-Word counts are exact. They are never gathered: each block of documents asks the
-buckets for the counts of its own words.
+Word counts are exact. Neither they nor the filter are ever gathered: each block of
+documents asks the buckets for the counts of its own words and bigrams.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +29,6 @@ END = mixed(np.array([0x656E64], np.uint64))[0]
 BIGRAM_BITS = 48
 BITS_PER_ENTRY = 12
 HASHES = 4
-MAX_FILTER_BYTES = 256 << 20
 SMOOTHING = 0.1
 CONTEXT_WEIGHT = 20.0
 COUNT_SLICE = 8 << 20
@@ -41,12 +38,11 @@ BUCKET = "bucket int, segment binary, keys binary, counts binary, tokens long"
 
 @dataclass
 class BigramModel:
-    """``words`` has a row of exact counts for each bucket; ``filter`` the filter's
-    64-bit words, and where each bucket's segment begins."""
+    """``counts`` has a row for each bucket, with its exact word counts and its segment
+    of the filter."""
 
     buckets: int
-    words: DataFrame
-    filter: Broadcast
+    counts: DataFrame
     tokens: int
     distinct: int
 
@@ -107,12 +103,12 @@ def _summed(table: pa.Table, pairs: bool) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts[order], first)
 
 
-def _build(table: pa.Table, most_words: int) -> pa.Table:
+def _build(table: pa.Table) -> pa.Table:
     """A bucket's word counts and segment of the filter."""
     keys, counts = _summed(table, False)
     pairs, seen = _summed(table, True)
     levels = np.frexp(seen.astype(float))[1]
-    size = min(most_words, int(levels.sum()) * BITS_PER_ENTRY // 64 + 1)
+    size = int(levels.sum()) * BITS_PER_ENTRY // 64 + 1
     segment = np.zeros(size, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         entries = _entries(pairs[levels >= level], level)
@@ -127,36 +123,25 @@ def fit_bigram_model(training: DataFrame, text: str = "text") -> BigramModel:
     spark = training.sparkSession
     texts = training.select(F.col(text).alias("text"))
     buckets = group_count(spark, text_bytes(texts, "text"), BUCKET_BYTES)
-    most_words = MAX_FILTER_BYTES // 8 // buckets + 1
     path = scratch_path(spark, "bigrams")
     counted = texts.mapInArrow(lambda batches: _count(batches, buckets), PARCEL)
-    counted.groupBy("bucket").applyInArrow(lambda table: _build(table, most_words), BUCKET).write.parquet(path)
+    counted.groupBy("bucket").applyInArrow(_build, BUCKET).write.parquet(path)
     model = spark.read.schema(BUCKET).parquet(path)
-    segments = model.select("bucket", "segment").toArrow().sort_by("bucket")
-    sizes = np.zeros(buckets, np.int64)
-    sizes[segments["bucket"].to_numpy()] = [len(x.as_py()) // 8 for x in segments["segment"]]
-    words = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_py(), np.uint64) for x in segments["segment"])])
     tokens, distinct = model.agg(F.sum("tokens"), F.sum(F.octet_length("keys") / 8)).first()
-    return BigramModel(buckets, model.select("bucket", "keys", "counts"), spark.sparkContext.broadcast((words, sizes)), int(tokens or 0), int(distinct or 0))
+    return BigramModel(buckets, model.drop("tokens"), int(tokens or 0), int(distinct or 0))
 
 
-def bigram_counts(filter_words: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The counts of bigrams, rounded down to powers of two; 0 for those not in the filter."""
-    counts = np.zeros(len(keys))
-    if not len(filter_words):
-        return counts
-    bucket = np.searchsorted(_edges(len(sizes), BIGRAM_BITS), keys, side="right")
-    begin, size = (np.cumsum(sizes) - sizes)[bucket], sizes[bucket].astype(np.uint64)
-    live, level = np.flatnonzero(size > 0), 1
+def bigram_levels(segment: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many powers of two, from 1 on, the count of each bigram reaches; 0 for those not in the filter."""
+    levels = np.zeros(len(keys), np.uint8)
+    live, level = np.arange(len(keys)), 1
     while len(live):
         entries = _entries(keys[live], level)
         bits = _bits(entries)
-        place = begin[live] + ((entries >> np.uint64(24)) % size[live]).astype(np.int64)
-        found = filter_words[place] & bits == bits
-        live = live[found]
-        counts[live] = 2.0 ** (level - 1)
+        live = live[segment[(entries >> np.uint64(24)) % np.uint64(len(segment))] & bits == bits]
+        levels[live] = level
         level += 1
-    return counts
+    return levels
 
 
 def score_texts(documents: DataFrame, model: BigramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,43 +158,55 @@ def score_texts(documents: DataFrame, model: BigramModel, key: str = "doc_id", t
     added = "n_tokens long, n_known long, base_score double, score double"
     fields = StructType.fromDDL(added)
     rows = documents.drop(*fields.names)
-    columns, buckets, known = rows.columns, model.buckets, model.filter
+    columns, buckets = rows.columns, model.buckets
     count = group_count(rows.sparkSession, text_bytes(rows, text))
     total, unseen = model.tokens, SMOOTHING * (model.distinct + 1)
     dealt = rows.select(F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("__block"), *columns).groupBy("__block")
 
-    def own_words(table: pa.Table) -> np.ndarray:
-        parts = [np.unique(part.hashes()) for part in word_slices(table[text], lower=True)]
-        return np.unique(np.concatenate([[END], *parts]))
+    def own_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct words and bigrams of a block, ascending."""
+        words, pairs = [np.array([END])], [np.zeros(0, np.uint64)]
+        for part in word_slices(table[text], lower=True):
+            tokens, bigrams = _tokens(part)
+            words.append(np.unique(tokens))
+            pairs.append(np.unique(bigrams >> np.uint64(64 - BIGRAM_BITS)))
+        return np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
 
     def ask(table: pa.Table) -> pa.Table:
-        words, block = own_words(table), table["__block"][0].as_py()
-        parts = np.split(words, np.searchsorted(words, _edges(buckets, 64)))
-        asked = [(block, i, pack_sorted(part)) for i, part in enumerate(parts) if len(part)]
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*asked), [pa.int32(), pa.int32(), pa.binary()])], ["__block", "bucket", "keys"])
+        (words, pairs), block = own_keys(table), table["__block"][0].as_py()
+        parts = zip(np.split(words, np.searchsorted(words, _edges(buckets, 64))), np.split(pairs, np.searchsorted(pairs, _edges(buckets, BIGRAM_BITS))))
+        asked = [(block, i, pack_sorted(own), pack_sorted(both)) for i, (own, both) in enumerate(parts) if len(own) or len(both)]
+        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*asked), kinds)], ["__block", "bucket", "keys", "pairs"])
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        keys, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        keys, counts, segment = np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.uint64)
         if len(counted):
-            keys, counts = unpack_sorted(counted["keys"][0].as_py()), unpack_counts(counted["counts"][0].as_py())
-        answers = []
-        for packed in asked["keys"]:
+            segment = np.frombuffer(counted["segment"][0].as_py(), np.uint64)
+            if counted["keys"][0].as_py():
+                keys, counts = unpack_sorted(counted["keys"][0].as_py()), unpack_counts(counted["counts"][0].as_py())
+        answers, levels = [], []
+        for packed, pairs in zip(asked["keys"], asked["pairs"]):
             wanted = unpack_sorted(packed.as_py())
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             answers.append(pack_counts(np.where(keys[at] == wanted, counts[at], 0)))
-        return pa.table([asked["__block"], asked["bucket"], pa.array(answers, pa.binary())], ["__block", "bucket", "counts"])
+            levels.append(bigram_levels(segment, unpack_sorted(pairs.as_py())).tobytes())
+        return pa.table([asked["__block"], asked["bucket"], pa.array(answers, pa.binary()), pa.array(levels, pa.binary())], ["__block", "bucket", "counts", "levels"])
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         out = [[np.zeros(0)] for _ in fields.names]
         if len(table):
-            words = own_words(table)
-            counts = np.concatenate([unpack_counts(x.as_py()) for x in answers.sort_by("bucket")["counts"]])
+            words, pairs = own_keys(table)
+            answers = answers.sort_by("bucket")
+            counts = np.concatenate([unpack_counts(x.as_py()) for x in answers["counts"]])
+            levels = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in answers["levels"]])
+            reached = np.where(levels > 0, 2.0 ** (levels - 1.0), 0)
             for part in word_slices(table[text], lower=True):
                 tokens, bigrams = _tokens(part)
                 seen = counts[np.searchsorted(words, tokens)]
                 before = np.concatenate([counts[np.searchsorted(words, [END])], seen[:-1]])
                 alone = (seen + SMOOTHING) / (total + unseen)
-                together = bigram_counts(*known.value, bigrams >> np.uint64(64 - BIGRAM_BITS))
+                together = reached[np.searchsorted(pairs, bigrams >> np.uint64(64 - BIGRAM_BITS))]
                 after = (np.minimum(together, before) + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)
                 first = part.bounds[:-1] + np.arange(len(part))
                 sizes = np.diff(part.bounds) + 1
@@ -218,6 +215,6 @@ def score_texts(documents: DataFrame, model: BigramModel, key: str = "doc_id", t
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         return pa.table([*(table[name] for name in columns), *(pa.array(np.concatenate(x)).cast(kind) for x, kind in zip(out, kinds))], [*columns, *fields.names])
 
-    asked = dealt.applyInArrow(ask, "__block int, bucket int, keys binary").groupBy("bucket")
-    answers = asked.cogroup(model.words.groupBy("bucket")).applyInArrow(answer, "__block int, bucket int, counts binary")
+    asked = dealt.applyInArrow(ask, "__block int, bucket int, keys binary, pairs binary").groupBy("bucket")
+    answers = asked.cogroup(model.counts.groupBy("bucket")).applyInArrow(answer, "__block int, bucket int, counts binary, levels binary")
     return dealt.cogroup(answers.groupBy("__block")).applyInArrow(score, StructType([*rows.schema.fields, *fields.fields]))

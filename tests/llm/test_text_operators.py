@@ -5,6 +5,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,7 @@ def test_bigram_model(documents, texts, empty):
 
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "\n"] for i, text in texts.items()}
     counts = collections.Counter(token for i, own in tokens.items() if i % 3 for token in own)
+    followed = collections.Counter(pair for i, own in tokens.items() if i % 3 for pair in zip(["\n", *own], own))
     total, distinct = sum(counts.values()), len(counts)
     model = bigram_model.fit_bigram_model(documents.where("doc_id % 3 != 0"))
     assert (model.tokens, model.distinct) == (total, distinct)
@@ -155,10 +158,25 @@ def test_bigram_model(documents, texts, empty):
         own = tokens[row.doc_id]
         assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
         assert row.base_score == pytest.approx(sum(math.log10((counts[x] + 0.1) / (total + 0.1 * (distinct + 1))) for x in own))
-        assert row.score <= 0
+        pairs = [followed[pair] for pair in zip(["\n", *own], own)]
+        known = [2 ** (n.bit_length() - 1) if n else 0 for n in pairs]
+        alone = [(counts[x] + 0.1) / (total + 0.1 * (distinct + 1)) for x in own]
+        before = [counts[x] for x in ["\n", *own[:-1]]]
+        exact = sum(math.log10((min(n, b) + 20 * p) / (b + 20)) for n, b, p in zip(known, before, alone))
+        assert exact - 1e-6 <= row.score <= min(0, exact + 0.1 * len(own) + 3)  # a wrong hit now and then
     assert bigram_model.score_texts(documents, bigram_model.fit_bigram_model(empty)).count() == len(texts)
 
 
+def test_bigram_filter_is_as_exact_for_many_bigrams():
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << bigram_model.BIGRAM_BITS, 6_000_000, np.uint64))
+    inside, outside = keys[::2], keys[1::2]
+    packed = pa.array([bigram_model.pack_sorted(inside)], pa.binary()), pa.array([bigram_model.pack_counts(np.ones(len(inside)))], pa.binary())
+    built = bigram_model._build(pa.table([pa.array([0]), pa.array([True]), *packed], ["bucket", "pairs", "keys", "counts"]))
+    segment = np.frombuffer(built["segment"][0].as_py(), np.uint64)
+    assert (bigram_model.bigram_levels(segment, inside) >= 1).all()
+    assert (bigram_model.bigram_levels(segment, outside) > 0).mean() < 0.03
+
+
 def test_languages(spark):
     labelled = spark.createDataFrame(
         [("the cat and the dog that went there", "en"), ("le chat et le chien qui est avec nous", "fr"), (None, "de"), ("text", None)], "text string, lang string"
