@@ -199,6 +199,22 @@ def test_licenses(spark):
     assert found == {1: [("MIT", 4, 9)], 2: [], 3: [], 4: [("Apache-2.0", 0, 8), ("CC-BY-NC-4.0", 9, 16)]}
 
 
+def test_licenses_are_told_apart(spark):
+    # Short texts made up around real license notices.
+    stated = {
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0", "Licensed under CC BY-XY 9.0.": None,
+        "This work is licensed under the GNU General Public License, version 2. See section 3.": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
+        licenses.FREE_SOFTWARE.format("", 2): "GPL-2.0", "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
+        "Licensed under the BSD 3-Clause License.": "BSD-3-Clause", licenses.BSD: "BSD-2-Clause", "SPDX-License-Identifier: ISC": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Licensed under CC0 1.0.": "CC0-1.0",
+    }
+    rows = spark.createDataFrame([(text,) for text in stated], "text string")
+    found = {row.text: [x.name for x in row.licenses] for row in licenses.scan_licenses(rows).collect()}
+    assert found == {text: [name] if name else [] for text, name in stated.items()}
+
+
 def test_every_copy_of_a_notice_is_found(spark):
     # A text made up of one notice many times over, close together and far apart.
     notice, between = "Released under the MIT License.", ["", "and the", "under the MIT", "one two three four five six seven eight nine ten"]
