@@ -1,6 +1,7 @@
 """License notices found in texts by patience alignment.
 
-Texts are searched for three words in a row of any notice. Around such places, text
+Texts are searched for three words in a row of any notice, or fewer where a notice is so
+short that a copy with a word changed has no three in a row. Around such places, text
 and notice are aligned: words that occur once in both are anchors, of which the
 longest ascending sequence is kept, and the gaps between anchors are aligned in the
 same way. Coverage is the share of the notice's words that the alignment matches.
@@ -9,6 +10,7 @@ Words that tell licenses apart, such as names and version numbers, must be match
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from tagstats.llm.columns import with_computed
 from tagstats.llm.words import alphanumeric, contains, ngram_hashes, word_slices
 
-SEED = 3
+LONGEST_SEED = 3
 LEAST_COVERAGE = 0.8
 ADDED = "licenses array<struct<name:string,coverage:double,start:int,end:int>>"
 
@@ -168,10 +170,17 @@ def _same_license(words: list[int], notice: list[int], pairs: list[tuple[int, in
     return not any(notice[j] in numbers and not numbers.isdisjoint(words[before + 1 : i]) for (before, _), (i, j) in steps)
 
 
+def _seed_size(size: int, coverage: float) -> int:
+    """How many words in a row every copy has that matches ``coverage`` of ``size`` words,
+    whichever they are; ``LONGEST_SEED`` at most."""
+    matched = max(1, math.ceil(coverage * size - 1e-9))
+    return min(LONGEST_SEED, -(-matched // max(1, size - matched + 1)))
+
+
 def _places(words: np.ndarray, notice: np.ndarray, seeds: np.ndarray, least: float, telling: set[int], numbers: set[int]) -> Iterator[list[tuple[int, int]]]:
     """The alignments of every copy of a notice that holds ``least`` words of it.
 
-    ``seeds`` are the words from which some of the notice's runs of three begin. The text
+    ``seeds`` are the words from which some of the notice's runs begin. The text
     is aligned around the first seed, then from the end of what was found; where nothing
     was, from half a notice further on, as a copy that begins there has later seeds too.
     """
@@ -208,25 +217,26 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower case for
     A-Z. Of notices that overlap in the text, the one with most matched words is kept.
-    Null and empty texts have none. Notices need three words at least.
+    Null and empty texts have none. Notices need a word at least.
     """
     known = []
     for part in word_slices(pa.array([notice for _, notice in notices]), alphanumeric, lower=True):
         words = part.hashes()
         known += [words[a:b] for a, b in zip(part.bounds, part.bounds[1:])]
     names = [name for name, _ in notices]
-    seeds = [np.unique(ngram_hashes(words, SEED)) for words in known]
+    sizes = [_seed_size(len(words), least_coverage) for words in known]
+    seeds = [np.unique(ngram_hashes(words, size)) for words, size in zip(known, sizes)]
     numbers = _hashes([str(i) for i in range(10)])
     telling = [(_hashes(TELLING) | numbers) & set(words.tolist()) for words in known]
     marks = np.array(sorted(set().union(*telling)), np.uint64)
-    every = np.unique(np.concatenate(seeds)) if seeds else np.zeros(0, np.uint64)
+    every = {size: np.unique(np.concatenate([own for own, n in zip(seeds, sizes) if n == size])) for size in set(sizes)}
 
-    def found(words: np.ndarray, grams: np.ndarray) -> list[dict]:
+    def found(words: np.ndarray, grams: dict[int, np.ndarray]) -> list[dict]:
         places, here = [], set(words[contains(marks, words)].tolist())
-        for name, notice, own, needed in zip(names, known, seeds, telling):
+        for name, notice, own, size, needed in zip(names, known, seeds, sizes, telling):
             if not needed <= here:
                 continue
-            for pairs in _places(words, notice, np.flatnonzero(contains(own, grams)), least_coverage * len(notice), needed, numbers):
+            for pairs in _places(words, notice, np.flatnonzero(contains(own, grams[size])), least_coverage * len(notice), needed, numbers):
                 places.append((len(pairs), name, len(pairs) / len(notice), pairs[0][0], pairs[-1][0] + 1))
         return _apart(places)
 
@@ -234,11 +244,11 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
         result: list[list[dict]] = [[] for _ in range(len(batch))]
         for part in word_slices(batch.column(text), alphanumeric, lower=True):
             words = part.hashes()
-            grams = ngram_hashes(words, SEED)
-            hits = np.flatnonzero(contains(every, grams))
-            for row in np.unique(np.searchsorted(part.bounds, hits, side="right") - 1).tolist():
+            grams = {size: ngram_hashes(words, size) for size in every}
+            hits = [np.flatnonzero(contains(every[size], grams[size])) for size in every]
+            for row in np.unique(np.searchsorted(part.bounds, np.concatenate([np.zeros(0, np.int64), *hits]), side="right") - 1).tolist():
                 a, b = part.bounds[row], part.bounds[row + 1]
-                result[part.first + row] = found(words[a:b], grams[a : max(a, b - SEED + 1)])
+                result[part.first + row] = found(words[a:b], {size: own[a : max(a, b - size + 1)] for size, own in grams.items()})
         kind = pa.struct([("name", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())])
         return [pa.array(result, pa.list_(kind))]
 

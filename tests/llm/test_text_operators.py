@@ -215,6 +215,14 @@ def test_licenses_are_told_apart(spark):
     assert found == {text: [name] if name else [] for text, name in stated.items()}
 
 
+def test_short_notices_with_a_word_missing_or_changed(spark):
+    # Short texts made up around a real license notice.
+    texts = ["Released under MIT License.", "Released under an MIT License.", "It is released under an MIT License", "Released under the license."]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    found = {row.id: [(x.name, x.coverage, x.start) for x in row.licenses] for row in licenses.scan_licenses(rows).collect()}
+    assert found == {0: [("MIT", 0.8, 0)], 1: [("MIT", 0.8, 0)], 2: [("MIT", 0.8, 2)], 3: []}
+
+
 def test_every_copy_of_a_notice_is_found(spark):
     # A text made up of one notice many times over, close together and far apart.
     notice, between = "Released under the MIT License.", ["", "and the", "under the MIT", "one two three four five six seven eight nine ten"]
