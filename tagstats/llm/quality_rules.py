@@ -3,9 +3,11 @@
 Each rule rejects texts whose measure exceeds a cutoff. Cutoffs are not set by
 hand: on labelled documents, every candidate is tested for rejecting more than
 its share of good texts, by the exact binomial distribution. Within each stratum
-the lowest cutoff that passes is taken. All tests together are wrong with a
-probability below ``doubt`` (Bonferroni), so with at least ``1 - doubt``
-confidence no stratum loses more than ``risk`` of its good texts.
+the lowest cutoff that passes is taken. A lower cutoff never rejects fewer texts, so
+if any cutoff passes wrongly, the highest of the wrong ones does too: the candidates of
+a rule count as one test. The tests of all rules and strata together are wrong with a
+probability below ``doubt`` (Bonferroni), so with at least ``1 - doubt`` confidence no
+stratum loses more than ``risk`` of its good texts.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def calibrate(labelled: DataFrame, measures: dict[str, Column], stratum: Column,
     be shown for it. The result has one entry for each stratum and rule.
     """
     rows = labelled.where(good).select(stratum.cast("string").alias("stratum"), *[x.alias(name) for name, x in measures.items()])
-    steps = [1 - risk * i / CANDIDATES for i in range(1, CANDIDATES + 1)]
+    steps = [1 - risk / len(measures) * i / CANDIDATES for i in range(1, CANDIDATES + 1)]
     cuts = rows.groupBy(F.col("stratum").alias("of")).agg(*[F.percentile_approx(name, steps, 10_000).alias(f"cuts_{name}") for name in measures])
     above = [_exceeded(name) for name in measures]
     counted = rows.join(cuts, F.col("stratum").eqNullSafe(F.col("of"))).select("stratum", *[f"cuts_{name}" for name in measures], *above)
@@ -69,7 +71,7 @@ def calibrate(labelled: DataFrame, measures: dict[str, Column], stratum: Column,
         *[F.first(f"cuts_{name}").alias(f"cuts_{name}") for name in measures],
         *[F.array(*[F.sum(F.col(f"above_{name}")[i]) for i in range(CANDIDATES)]).alias(f"above_{name}") for name in measures],
     ).collect()
-    tests = max(1, len(totals)) * len(measures) * CANDIDATES
+    tests = max(1, len(totals)) * len(measures)
     return {
         (row["stratum"], name): min(passed)
         for row in totals

@@ -145,6 +145,13 @@ def test_binomial_tail_and_cutoffs(spark):
     assert 950 < cutoffs["a", "bad"] < 985
 
 
+def test_several_rules_get_cutoffs_from_some_hundred_texts(spark):
+    rows = spark.range(700).select(F.col("id").cast("double").alias("bad"), F.lit("a").alias("kind"))
+    cutoffs = quality_rules.calibrate(rows, {f"rule{i}": F.col("bad") for i in range(5)}, F.col("kind"), F.lit(True))
+    assert len(cutoffs) == 5
+    assert all(quality_rules.chance_of_at_most(int(699 - cut), 700, 0.01) <= 0.01 for cut in cutoffs.values())
+
+
 def test_bigram_model(documents, texts, empty):
     import math
 
