@@ -42,7 +42,7 @@ def ordered_blocks(documents: DataFrame, key: str, count: int) -> DataFrame:
     """``documents`` with ``__block``: ranges of the numeric ``key`` with about as many
     rows each, numbered in its order; equal keys share a block, nulls come last."""
     fractions = [i / count for i in range(1, count)]
-    cuts = documents.select(F.col(key).cast("double").alias("key")).approxQuantile("key", fractions, 0.2 / count)
+    cuts = documents.select(F.col(key).cast("double").alias("key")).approxQuantile("key", fractions, 0.2 / count) if fractions else []
     splits = [-np.inf, *sorted(set(cuts) or {0.0}), np.inf]
     at = "__position"
     cut = Bucketizer(splits=[float(x) for x in splits], inputCol="__as_double", outputCol=at, handleInvalid="keep")

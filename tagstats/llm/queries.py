@@ -1,7 +1,7 @@
 """The language-model data operators applied to the stored tables.
 
 Each query takes a session and the folder with the tables ``documents``,
-``labels``, ``benchmark`` and ``pages``. Learned operators hold out a fixed share
+``labels``, ``benchmark``, ``pages`` and ``embeddings``. Learned operators hold out a fixed share
 of the documents, chosen by a checksum of their id.
 """
 
@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from tagstats.llm import (
     benchmark_overlap as overlap, bigram_model, language_profiles, licenses, near_copies as copies, piece_encoding,
-    quality_net, quality_rules, repeated_passages as repeats, text_measures, web_archives,
+    quality_net, quality_rules, repeated_passages as repeats, text_measures, toxicity, web_archives,
 )
+from tagstats.llm.clusters import cluster_vectors
 from tagstats.llm.columns import fold
+from tagstats.llm.hard_negatives import mine_hard_negatives
+from tagstats.llm.vectors import is_finite, whole_numbers
 from tagstats.sources.scratch import checkpoint, scratch_path
 from tagstats.sources.tables import table_path
 
 PIECES_FILE = "piece_bpe_32k.model"
 GOOD_SCORE = 0.3
+TOXIC_SCORE = 0.3
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -49,6 +53,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labelled ones."""
+    documents = _read(spark, tables_dir, "documents", "doc_id", "text")
+    labels = _read(spark, tables_dir, "labels", "doc_id", "toxic").where(fold(F.col("doc_id"), 4) != 2)
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels, "toxic"))
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
 def capture_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back, as one index in the order of URL and time."""
     folder = scratch_path(spark, "archives")
@@ -117,3 +131,25 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_profiles.identify_languages(documents.select("doc_id", "text"), profiles).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score"
     )
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and its best matches of the same label, the most similar
+    vectors of other labels. Every seventh label is moved on by one, as if it were wrong."""
+    embeddings = _read(spark, tables_dir, "embeddings", "vec_id", "embedding", "label").where(is_finite(F.col("embedding")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = embeddings.select("vec_id", moved.alias("label"), whole_numbers(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with its distance to the centroid."""
+    vector = F.col("embedding")
+    embeddings = _read(spark, tables_dir, "embeddings", "vec_id", "embedding").where((F.size(vector) == 64) & is_finite(vector))
+    path = scratch_path(spark, "vectors")
+    embeddings.select("vec_id", whole_numbers(vector).alias("vector")).write.parquet(path)
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = cluster_vectors(spark.read.parquet(path), start, clusters=40, rounds=5)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    )
