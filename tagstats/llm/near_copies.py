@@ -6,13 +6,14 @@ them has. Candidates come from parity sketches: within a size band, shingles are
 dealt over cells, and each cell holds the XOR of their hashes. Every shingle that
 only one document has changes one cell at most, so among more cells than such
 shingles, one at least is equal in both. Documents are joined on equal cells, the
-fullest first, as those are the rarest. A second sketch of single bits, whose
-Hamming distance is also no more than the number of differing shingles, drops most
-wrong candidates before the sets themselves are compared.
+fullest first, as those are the rarest. A second sketch of single bits, at least one
+for each shingle, has a Hamming distance that is also no more than the number of
+differing shingles. It drops most wrong candidates before the sets are compared.
 
 A group of documents with an equal cell is not turned into all its pairs. First one
-document of it, the hub, is compared with the others. Only among documents that are
-then not known to be connected are sketches compared, and likely pairs verified.
+document of it, the hub, is compared with the others. Then only documents outside the
+group's largest component are compared with the rest, by sketch, and likely pairs
+verified. The rest of a large group is dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 
 from tagstats.llm.blocks import BUCKET_BYTES, group_count, text_bytes
 from tagstats.llm.columns import with_computed
-from tagstats.llm.words import contains, mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
+from tagstats.llm.words import contains, distinct, mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
 from tagstats.operators.graph import connected_components
 from tagstats.sources.scratch import scratch_path
 
 SHINGLE = 5
 BAND = 1.5
 SPARE_CELLS = 1.3
-SKETCH_WORDS = 8
+CELL_ROWS = 1024
+COMPARED_WORDS = 1 << 20
 KEY_BITS = 48
 PARCEL = "bucket int, known boolean, keys binary, docs binary, copy_of binary"
 
@@ -162,15 +164,41 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(key, mask=copied), pa.array(doc), pa.array(other, mask=~copied)], ["key", "doc", "copy_of"])
 
 
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """For each value of the last few bits of a shingle's hash, whether an odd number of
+    shingles has it. There are 64 bits or more, a power of two, and no fewer than shingles."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sketch_distances(sketches: list[bytes], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Hamming distances of the sketches numbered ``one[i]`` and ``two[i]``. The longer of
+    two sketches is folded to the length of the other, which never adds to the distance."""
+    flat = np.frombuffer(b"".join(sketches), np.uint64)
+    sizes = np.array([len(sketch) // 8 for sketch in sketches])
+    starts, distances = np.cumsum(sizes) - sizes, np.zeros(len(one), np.int64)
+    lengths = np.stack([sizes[one], sizes[two]], 1)
+    for first, second in set(map(tuple, lengths.tolist())):
+        own, short = np.flatnonzero((lengths == (first, second)).all(1)), min(first, second)
+        step = COMPARED_WORDS // max(first, second) + 1
+        for begin in range(0, len(own), step):
+            rows = own[begin : begin + step]
+            folded = [
+                np.bitwise_xor.reduce(flat[starts[side[rows], None] + np.arange(size)].reshape(len(rows), -1, short), axis=1)
+                for side, size in ((one, first), (two, second))
+            ]
+            distances[rows] = np.bitwise_count(folded[0] ^ folded[1]).sum(1, dtype=np.int64)
+    return distances
+
+
 def _facts(batch: pa.RecordBatch) -> list[pa.Array]:
     """Number of shingles and the sketch of single bits."""
-    sizes, sketches = np.zeros(len(batch), np.int64), np.zeros((SKETCH_WORDS, len(batch)), np.int64)
-    bits = 64 * SKETCH_WORDS
+    sizes, sketches = np.zeros(len(batch), np.int64), [b"\0" * 8] * len(batch)
     for row, shingles in shingle_sets(batch.column("text")):
-        sizes[row] = len(shingles)
-        odd = np.bincount((shingles >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits) & 1
-        sketches[:, row] = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return [pa.array(sizes), *(pa.array(words) for words in sketches)]
+        if len(shingles):
+            sizes[row], sketches[row] = len(shingles), bit_sketch(shingles)
+    return [pa.array(sizes), pa.array(sketches, pa.binary())]
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +213,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack_set(batch: pa.RecordBatch) -> list[pa.Array]:
-    return [pa.array([pack_sorted(np.unique(shingles >> np.uint64(16))) for _, shingles in shingle_sets(batch.column("text"))], pa.binary())]
+    return [pa.array([pack_sorted(distinct(shingles >> np.uint64(16))) for _, shingles in shingle_sets(batch.column("text"))], pa.binary())]
 
 
 def _saved(rows: DataFrame, name: str) -> DataFrame:
@@ -196,27 +224,48 @@ def _saved(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _likely_pairs(table: pa.Table) -> pa.Table:
-    """Of documents that share a key but are not known to be connected, the pairs whose
-    sizes and sketches allow a similarity of 0.8."""
-    table = table.sort_by("key")
-    key, doc, label, size = (table[name].to_numpy() for name in ("key", "doc", "label", "n"))
-    sketch = np.stack([table[f"s{i}"].to_numpy() for i in range(SKETCH_WORDS)], 1).view(np.uint64)
-    cuts = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
-    found = [np.zeros((0, 2), np.int64)]
+    """Pairs of documents of the same cell that are not known to be connected, whose
+    sizes and sketches allow a similarity of 0.8. Rows that ask are compared with those
+    that are at home in the cell."""
+    table = table.sort_by("cell")
+    cell, doc, label, size, asks, home = (table[name].to_numpy() for name in ("cell", "doc", "label", "n", "asks", "home"))
+    cuts = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
+    one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        _, which, counts = np.unique(label[begin:end], return_inverse=True, return_counts=True)
-        most = which == np.argmax(counts)
-        # Of two documents that are apart, one at least is outside the largest component.
-        for i in (begin + np.flatnonzero(~most)).tolist():
-            rest = begin + np.flatnonzero((label[begin:end] != label[i]) & (most | (doc[begin:end] > doc[i])))
-            both = size[rest] + size[i]
-            rest = rest[(9 * np.minimum(size[rest], size[i]) >= 4 * both)]
-            distance = np.bitwise_count(sketch[rest] ^ sketch[i]).sum(1, dtype=np.int64)
-            rest = rest[9 * distance <= size[rest] + size[i]]
-            if len(rest):
-                found.append(np.stack([np.minimum(doc[rest], doc[i]), np.maximum(doc[rest], doc[i])], 1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "doc"])
+        others = begin + np.flatnonzero(home[begin:end])
+        asking = begin + np.flatnonzero(asks[begin:end])
+        step = COMPARED_WORDS // max(len(others), 1) + 1
+        for at in range(0, len(asking), step):
+            some = asking[at : at + step, None]
+            # Two rows that both ask meet twice, and one meeting is enough.
+            open_ = (label[some] != label[others]) & (~asks[others] | (doc[others] > doc[some]))
+            open_ &= 9 * np.minimum(size[some], size[others]) >= 4 * (size[some] + size[others])
+            first, second = np.nonzero(open_)
+            one.append(some[first, 0])
+            two.append(others[second])
+    one, two = np.concatenate(one), np.concatenate(two)
+    near = 9 * sketch_distances(table["sketch"].to_pylist(), one, two) <= size[one] + size[two]
+    one, two = doc[one[near]], doc[two[near]]
+    return pa.table([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["hub", "doc"])
+
+
+def _open_cells(labelled: DataFrame, buckets: int) -> DataFrame:
+    """The documents of all keys that are shared by more than one component, by cell.
+
+    Two documents that are not connected cannot both be in the key's largest component.
+    So each document is at home in one cell of its key, and those outside the largest
+    component ask in all of them.
+    """
+    counted = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
+    keys = counted.groupBy("key").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components")
+    )
+    cells = F.ceil(F.col("n") / CELL_ROWS)
+    rows = labelled.join(keys.where("components > 1").select("key", "main", cells.alias("cells")), "key")
+    own, asks = F.pmod(F.xxhash64("doc"), F.col("cells")), F.col("label") != F.col("main")
+    dealt = rows.select("key", "doc", "label", asks.alias("asks"), own.alias("own"), F.explode(F.when(asks, F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)).otherwise(F.array(own))).alias("at"))
+    cell = F.xxhash64("key", "at")
+    return dealt.select("doc", "label", "asks", (F.col("at") == F.col("own")).alias("home"), cell.alias("cell"), F.pmod(cell, F.lit(buckets)).cast("int").alias("bucket"))
 
 
 def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -232,8 +281,7 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     texts = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     named = texts.where(F.col("doc").isNotNull())
     buckets = group_count(spark, text_bytes(texts, "text"), BUCKET_BYTES)
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    facts = _saved(with_computed(texts, ", ".join(["n long", *(f"{name} long" for name in sketch)]), _facts).drop("text"), "sketches")
+    facts = _saved(with_computed(texts, "n long, sketch binary", _facts).drop("text"), "sketches")
     sent = named.mapInArrow(lambda batches: _send_keys(batches, buckets), PARCEL)
     found = _saved(sent.groupBy("bucket").applyInArrow(_shared_keys, "key long, doc long, copy_of long"), "cells")
     copies = found.where(F.col("copy_of").isNotNull()).select(F.col("doc").alias("tag_a"), F.col("copy_of").alias("tag_b"))
@@ -241,7 +289,6 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = members.select("doc").distinct()
     sets = _saved(with_computed(named.join(wanted, "doc", "left_semi"), "set binary", _pack_set).drop("text"), "shingles")
 
-
     def similar(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select("doc", F.col("set").alias("doc_set")), "doc").join(
             sets.select(F.col("doc").alias("hub"), F.col("set").alias("hub_set")), "hub"
@@ -253,10 +300,8 @@ def near_copy_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     links = _saved(copies.unionByName(similar(stars)), "links")
     labels = connected_components(links).withColumnRenamed("node", "doc")
     labelled = members.join(labels, "doc", "left").select("key", "doc", F.coalesce("label", "doc").alias("label"))
-    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    still_open = labelled.join(apart, "key", "left_semi").join(facts, "doc")
-    dealt = still_open.withColumn("bucket", F.pmod("key", F.lit(buckets)).cast("int")).groupBy("bucket")
-    likely = dealt.applyInArrow(_likely_pairs, "hub long, doc long").distinct()
+    compared = _open_cells(labelled, buckets).join(facts, "doc").groupBy("bucket")
+    likely = compared.applyInArrow(_likely_pairs, "hub long, doc long").distinct()
     more = _saved(similar(likely), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more)).withColumnRenamed("node", "doc")

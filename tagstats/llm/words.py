@@ -130,6 +130,12 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed(done)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending. Sorting them beats hashing many different ones."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def pack_sorted(values: np.ndarray) -> bytes:
     """Ascending integers as the bytes of their differences, grouped by byte
     position, which the compression of shuffles and files makes small."""

@@ -260,3 +260,44 @@ def test_quality_net_tells_classes_apart(spark):
     scores = {row.doc_id: row.score for row in quality_net.score_quality(table, net).collect()}
     assert all(0 <= score <= 1 for score in scores.values()) and len(scores) == 202
     assert sum((scores[i] > 0.5) == bool(i % 2) for i in range(150, 200)) >= 48
+
+
+def test_bit_sketches_bound_the_difference():
+    """Unrelated sets of any size are far apart, also if both have a made-up passage in common."""
+    rng = np.random.default_rng(8)
+    shared = rng.integers(0, 1 << 63, 50).astype(np.uint64)
+    sizes = [0, 1, 60, 500, 620, 1000, 1100, 3000, 3600]
+    sets = [np.unique(np.concatenate([shared[: size // 2], rng.integers(0, 1 << 63, size).astype(np.uint64)])) for size in sizes]
+    sets += [own[: len(own) * 9 // 10] for own in sets]
+    pairs = np.array([(i, j) for i in range(1, len(sets)) for j in range(1, len(sets))])
+    found = near_copies.sketch_distances([near_copies.bit_sketch(own) for own in sets], pairs[:, 0], pairs[:, 1])
+    for (i, j), distance in zip(pairs.tolist(), found.tolist()):
+        both, total = len(np.intersect1d(sets[i], sets[j])), len(sets[i]) + len(sets[j])
+        assert distance <= total - 2 * both
+        if 9 * min(len(sets[i]), len(sets[j])) >= 4 * total and len(sets[i]) > 100 and (i - j) % len(sizes):
+            assert 9 * distance > total
+
+
+def test_near_copies_in_crowded_cells(spark, monkeypatch):
+    """A cell's documents are dealt over tasks without losing a link. The rows are word salad."""
+    monkeypatch.setattr(near_copies, "CELL_ROWS", 3)
+    rng = random.Random(9)
+    words = [str(i) for i in range(4000)]
+    base = rng.choices(words, k=100)
+    texts = []
+    for i in range(90):
+        text = rng.choices(words, k=100) if i % 3 else list(base)
+        text[10:60] = base[10:60]
+        for _ in range(i % 5):
+            text[rng.randrange(100)] = "changed"
+        texts.append(" ".join(text))
+    sets = [{tuple(words[j : j + 5]) for j in range(len(words) - 4)} for words in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for _ in texts:
+        for i, one in enumerate(sets):
+            for j, two in enumerate(sets[:i]):
+                if 100 * len(one & two) >= 80 * len(one | two):
+                    component[i] = component[j] = min(component[i], component[j])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_copies.near_copy_groups(table).collect()} == dict(enumerate(component))
+    assert len(set(component)) > 50
