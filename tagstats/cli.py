@@ -4,6 +4,8 @@
     clean    <input> <output>       raw post lines -> JSON<TAB>cnt lines
     count    <input> <output>       cleaned lines  -> hashtag<TAB>cnt lines
     rank     <input> <output> <n>   count lines    -> one ranked file
+    land     <input> <output>       Parquet capture lines -> output/posts, split by day,
+                                    and output/bad_lines
     stream   <job> <source> <root>  a streaming job over a landing folder of
                                     Parquet capture files (or typed posts for
                                     ``typed-counts``); state, tables and
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import argparse
 
-from tagstats.plans import counts, jobs
+from tagstats.plans import counts, jobs, landing
 from tagstats.schemas import TWEET_LINES_SCHEMA, TWEETS_SCHEMA
 from tagstats.session import get_session
 from tagstats.streaming import jobs as streams
@@ -54,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--all-tags", action="store_true", help="count every hashtag, not only the first")
         if name == "count":
             p.add_argument("--weighted", action="store_true", help="weigh each line by its count suffix")
+    land = sub.add_parser("land")
+    land.add_argument("input")
+    land.add_argument("output")
     stream = sub.add_parser("stream")
     stream.add_argument("stream_job", choices=sorted(STREAM_JOBS))
     stream.add_argument("source")
@@ -86,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_count(spark, args.input, args.output, args.weighted, on_error)
     elif args.job == "rank":
         counts.run_rank_count_lines(spark, args.input, args.output, args.n, on_error)
+    elif args.job == "land":
+        landing.land_posts(spark.read.schema(TWEET_LINES_SCHEMA).parquet(args.input), args.output, [args.input])
     else:
         run_stream(spark, args)
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Relative standard deviation of the HyperLogLog++ estimate: three standard
 # deviations stay under 5%.
 DISTINCT_RSD = 0.01
+# Stored summaries of accounts have 2**14 registers: a standard deviation of 0.8%.
+SKETCH_BITS = 14
 
 
 def distinct_users(tagged: DataFrame) -> DataFrame:
@@ -54,3 +56,23 @@ def busiest_account_share(tagged_daily: DataFrame) -> DataFrame:
         F.col("top.n").alias("top_user_posts"),
         (F.col("top.n") / F.col("posts")).alias("top_user_share"),
     )
+
+
+def daily_account_sketches(posts: DataFrame) -> DataFrame:
+    """Per day and hashtag, a summary of its accounts that can be merged with others.
+    ``posts`` has ``day``, ``hashtag`` and ``user_id``."""
+    return posts.groupBy("day", "hashtag").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("accounts"))
+
+
+def reach(sketches: DataFrame, *groups: str) -> DataFrame:
+    """The estimated number of different accounts in all summaries of each group."""
+    merged = sketches.groupBy(*groups).agg(F.hll_union_agg("accounts").alias("accounts"))
+    return merged.select(*groups, F.hll_sketch_estimate("accounts").alias("est_accounts"))
+
+
+def reach_in_spans(sketches: DataFrame, days: int) -> DataFrame:
+    """Per hashtag, its reach in every span of ``days`` days that has a post, from stored
+    daily summaries alone. Spans may begin before the first day and end after the last."""
+    ends = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    spans = reach(sketches.select("hashtag", "accounts", ends.alias("last_day")), "last_day", "hashtag")
+    return spans.select(F.date_sub("last_day", days - 1).alias("first_day"), "last_day", "hashtag", "est_accounts")

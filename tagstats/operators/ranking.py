@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tagstats.sources.scratch import checkpoint
 
-# Above this n a top-n is taken from a full parallel ranking instead of a
-# per-partition heap merged in one place.
 # Buckets a group is split into before its per-group top-k.
 TOP_K_SALT_BUCKETS = 32
 

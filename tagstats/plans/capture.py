@@ -132,8 +132,7 @@ def clean_then_count_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame
     encoded = cleaned_lines_text(jobs.clean(_values(spark, tables_dir)))
     text.write_lines(encoded.orderBy("json"), cleaned_dir)
     counts = jobs.count_cleaned(text.scan_text_lines(spark, cleaned_dir), weighted=True, on_error="fail")
-    text.sink_kv_text(counts, counts_dir)
-    return ranking.sort_by_key(counts)
+    return ranking.sort_by_key(text.sink_kv_text(counts, counts_dir))
 
 
 def export_hashtag_counts_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ and cut by a per-partition top-n.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +70,9 @@ def run_trending(spark: SparkSession, input_path: str, output_path: str, n: int,
     ``output/top`` (one file, the ranking in rank order)."""
     text.refuse_overlap(output_path, [input_path])
     lines = text.read_lines(spark, input_path)
-    counts = hashtag_counts(lines, lang, tags, fold_decoded, on_error).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        base = output_path.rstrip("/")
-        text.sink_kv_text(counts, f"{base}/counts", [input_path])
-        text.sink_ranked_text(ranking.top_n(counts, n), f"{base}/top", [input_path])
-    finally:
-        counts.unpersist()
+    base = output_path.rstrip("/")
+    counts = text.sink_kv_text(hashtag_counts(lines, lang, tags, fold_decoded, on_error), f"{base}/counts", [input_path])
+    text.sink_ranked_text(ranking.top_n(counts, n), f"{base}/top", [input_path])
 
 
 def run_clean(spark: SparkSession, input_path: str, output_path: str, lang: str = cleaning.DEFAULT_LANG,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagstats.operators import counting, language, suggest
 from tagstats.plans.typed import first_tag, latest_columns
+from tagstats.sources.scratch import checkpoint
 
 # The languages the model is trained to recognise.
 KNOWN_LANGUAGES = ("en", "es", "pt", "fr", "ca", "it", "de")
@@ -18,7 +19,7 @@ def predict_post_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language for held-out labelled posts and for posts whose
     language is missing or undetermined (``und``)."""
     posts = latest_columns(spark, tables_dir, "text", "lang").where(F.col("text").isNotNull() & (F.col("text") != F.lit("")))
-    posts = posts.select("post_id", "text", "lang")
+    posts = checkpoint(posts.select("post_id", "text", "lang"))
     lang = F.lower("lang")
     held = F.abs(F.col("post_id")) % F.lit(10) == F.lit(HOLD_OUT_DIGIT)
     labelled = posts.where(lang.isin(*KNOWN_LANGUAGES)).withColumn("label_lang", lang)

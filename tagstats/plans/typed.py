@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagstats.operators import counting, ranking
+from tagstats.functions.parsing import utc_day
+from tagstats.operators import audience, cascades, counting, keywords, ranking, versions
+from tagstats.sources.scratch import checkpoint, scratch_path
 from tagstats.sources.tables import TWEETS, read_table
 
 POST_COLUMNS = [
@@ -57,6 +59,13 @@ def qualifying(posts: DataFrame, lang: str = "es") -> DataFrame:
     )
 
 
+def tagged_posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``post_id, hashtag, text`` and ``columns`` of the qualifying posts with a leading hashtag."""
+    read = dict.fromkeys(["text", "lang", "entities", *columns])
+    posts = qualifying(latest_columns(spark, tables_dir, *read))
+    return posts.select("post_id", first_tag().alias("hashtag"), "text", *columns).where(F.col("hashtag").isNotNull())
+
+
 def trending_typed_posts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Trending over the current version of every typed post."""
     posts = qualifying(latest_columns(spark, tables_dir, "text", "lang", "entities"))
@@ -66,9 +75,8 @@ def trending_typed_posts(spark: SparkSession, tables_dir: str, n: int = 10) -> D
 
 def trending_top_posts(spark: SparkSession, tables_dir: str, n: int = 10, m: int = 3) -> DataFrame:
     """The m most reposted posts of each of the n trending hashtags."""
-    posts = qualifying(latest_columns(spark, tables_dir, "user_id", "text", "lang", "entities", "retweet_count"))
-    tagged = posts.select(first_tag().alias("hashtag"), "post_id", "user_id", "text", "retweet_count")
-    top = trending_typed_posts(spark, tables_dir, n)
+    tagged = checkpoint(tagged_posts(spark, tables_dir, "user_id", "retweet_count"))
+    top = ranking.top_n(counting.count_by_hashtag(tagged), n)
     order = F.row_number().over(Window.orderBy(*ranking.rank_order()))  # over n rows
     ranked = top.select("hashtag", order.alias("hashtag_rank"))
     most = [F.desc("retweet_count"), F.desc("post_id")]
@@ -86,6 +94,33 @@ def account_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repost_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far, how deep and through how many accounts each reposted post spread."""
+    return cascades.cascades(latest_columns(spark, tables_dir, "retweet_of", "user_id", "created_at"))
+
+
+def hashtag_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each hashtag's posts apart, to tell what a trend is about."""
+    return keywords.hashtag_words(tagged_posts(spark, tables_dir), k)
+
+
+def post_state_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reposted post said, and how far it had spread, when it was reposted."""
+    reposts = latest_columns(spark, tables_dir, "retweet_of", "created_at").where(F.col("retweet_of").isNotNull())
+    requests = reposts.select(F.col("post_id").alias("repost_id"), F.col("retweet_of").alias("post_id"), F.col("created_at").alias("at"))
+    captures = typed_posts(spark, tables_dir).select("post_id", F.col("ingested_at").alias("captured_at"), "text", "retweet_count")
+    return versions.as_of(requests, captures, "post_id", "at", "captured_at")
+
+
+def hashtag_reach_for_days(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """The estimated number of accounts behind each hashtag in every span of ``days`` days,
+    answered from stored daily summaries."""
+    posts = tagged_posts(spark, tables_dir, "user_id", "created_at")
+    path = scratch_path(spark, "daily-accounts")
+    audience.daily_account_sketches(posts.withColumn("day", utc_day(F.col("created_at")))).write.parquet(path)
+    return audience.reach_in_spans(spark.read.parquet(path), days)
+
+
 # DuckDB SQL stating the latest capture of every post, used as a test oracle.
 LATEST_POST_VERSIONS_SQL = """
 SELECT post_id, created_at, user_id, screen_name, text, lang, entities,

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstats.operators.decode import quarantine
-from tagstats.plans import jobs
+from tagstats.operators import cleaning
+from tagstats.operators.decode import decode_lines
 from tagstats.sources import text
 from tagstats.sources.committed import CommittedTable, Layout
-from tagstats.sources.scratch import scratch_path
+from tagstats.sources.scratch import checkpoint, scratch_path
 from tagstats.sources.tables import TAG_COUNTS, TWEET_LINES, read_table
 
 CLEANED_POSTS = Layout("hashtags array<string>, text string, lang string, cnt long, first_file string", {"cnt": "sum", "first_file": "min"})
@@ -24,13 +24,15 @@ QUARANTINED = Layout("file_name string, line_no long, value string, received_at
 def upsert_cleaned_posts_into(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
     """Add the distinct cleaned posts of new capture files to the table at ``table_root``.
     Invalid lines are skipped and added to the table at ``table_root/quarantine``."""
-    captured = read_table(spark, tables_dir, TWEET_LINES)
-    held = CommittedTable(spark, f"{table_root.rstrip('/')}/quarantine", QUARANTINED)
-    unchecked = held.not_applied(captured, "file_name")
-    held.add(quarantine(unchecked), unchecked.select("file_name").distinct())
     table = CommittedTable(spark, table_root, CLEANED_POSTS)
-    lines = table.not_applied(captured.select("file_name", "value"), "file_name")
-    posts = jobs.cleaned_posts(lines, keys=["file_name"]).groupBy("hashtags", "text", "lang")
+    held = CommittedTable(spark, f"{table_root.rstrip('/')}/quarantine", QUARANTINED)
+    # The quarantine grows first, so a file that the posts have is in both.
+    new = table.not_applied(read_table(spark, tables_dir, TWEET_LINES), "file_name")
+    decoded = checkpoint(decode_lines(new).withColumn("value", F.when(F.col("error").isNotNull(), F.col("value"))))
+    unchecked = held.not_applied(decoded, "file_name")
+    held.add(unchecked.where(F.col("error").isNotNull()), unchecked.select("file_name").distinct())
+    lines = table.not_applied(decoded, "file_name")
+    posts = cleaning.clean_posts(lines.where(F.col("error").isNull())).groupBy("hashtags", "text", "lang")
     table.add(posts.agg(F.count(F.lit(1)).alias("cnt"), F.min("file_name").alias("first_file")), lines.select("file_name").distinct())
     return table.current()
 
