@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagstats.llm.blocks import BUCKET_BYTES, group_count, text_bytes
-from tagstats.llm.words import mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
+from tagstats.llm.words import distinct, mixed, ngram_hashes, pack_sorted, unpack_sorted, word_slices
 from tagstats.sources.scratch import scratch_path
 
 END = mixed(np.array([0x656E64], np.uint64))[0]
@@ -168,9 +168,9 @@ def score_texts(documents: DataFrame, model: BigramModel, key: str = "doc_id", t
         words, pairs = [np.array([END])], [np.zeros(0, np.uint64)]
         for part in word_slices(table[text], lower=True):
             tokens, bigrams = _tokens(part)
-            words.append(np.unique(tokens))
-            pairs.append(np.unique(bigrams >> np.uint64(64 - BIGRAM_BITS)))
-        return np.unique(np.concatenate(words)), np.unique(np.concatenate(pairs))
+            words.append(distinct(tokens))
+            pairs.append(distinct(bigrams >> np.uint64(64 - BIGRAM_BITS)))
+        return distinct(np.concatenate(words)), distinct(np.concatenate(pairs))
 
     def ask(table: pa.Table) -> pa.Table:
         (words, pairs), block = own_keys(table), table["__block"][0].as_py()
