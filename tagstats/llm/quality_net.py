@@ -13,13 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagstats.llm.columns import with_computed
+from tagstats.llm.labelled import labelled_sample
 from tagstats.llm.words import text_slices
 
 SAMPLE_TEXTS = 1200
-SAMPLE_TEXT_BYTES = 20_000
 WIDTH, STRIDE, DEPTH = 8, 4, 4
 FILTERS, FEATURES = 12, 16
 HALF_CHUNK = 128
@@ -87,13 +86,14 @@ def _gradients(weights: list[np.ndarray], layout: _Layout, labels: np.ndarray) -
     return [d_vectors, seen.T @ d_on, d_on.sum(0), chunks.T @ d_judged, d_judged.sum(0), d_last]
 
 
-def train_quality_net(labelled: DataFrame, label: str, text: str = "text", key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> QualityNet:
-    """Learn from at most ``sample`` texts of up to ``SAMPLE_TEXT_BYTES`` bytes, chosen by
-    a hash of ``key``. ``label`` is 1 for good texts and 0 for bad ones; rows without
-    label or text are left out. With no rows, every text gets a probability of about one half."""
-    rows = labelled.where(F.col(label).isNotNull() & (F.octet_length(text) <= SAMPLE_TEXT_BYTES))
-    best = rows.orderBy(F.xxhash64(key), key).limit(sample).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).toArrow()
-    texts, labels = best["text"].to_pylist(), best["label"].to_numpy()
+def train_quality_net(
+    documents: DataFrame, labels: DataFrame, label: str, text: str = "text", key: str = "doc_id", sample: int = SAMPLE_TEXTS
+) -> QualityNet:
+    """Learn from at most ``sample`` whole texts, chosen by a hash of ``key`` among those
+    with a ``label``: 1 for good texts and 0 for bad ones. With no labelled text the
+    net is left as it starts, and its scores mean nothing."""
+    chosen = labelled_sample(documents, labels, label, sample, text, key).toArrow()
+    texts, labels = chosen["text"].to_pylist(), chosen["label"].to_numpy()
     random = np.random.default_rng(7)
     shapes = [(256, DEPTH), (WIDTH * DEPTH, FILTERS), (FILTERS,), (FILTERS, FEATURES), (FEATURES,), (FEATURES + 1,)]
     scales = [1.0, (WIDTH * DEPTH) ** -0.5, 0.0, 1.0, 0.1, 0.3]

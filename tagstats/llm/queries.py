@@ -46,8 +46,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learned from the labelled ones."""
     documents = _read(spark, tables_dir, "documents", "doc_id", "text")
-    labelled = documents.where(fold(F.col("doc_id"), 5) != 0).join(_read(spark, tables_dir, "labels", "doc_id", "quality"), "doc_id")
-    scored = quality_net.score_quality(documents, quality_net.train_quality_net(labelled, "quality"))
+    labels = _read(spark, tables_dir, "labels", "doc_id", "quality").where(fold(F.col("doc_id"), 5) != 0)
+    scored = quality_net.score_quality(documents, quality_net.train_quality_net(documents, labels, "quality"))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )

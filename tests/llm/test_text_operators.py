@@ -256,7 +256,7 @@ def test_quality_net_tells_classes_apart(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("".join(rng.choices("aeimnorst" if i % 2 else "#$%xq", k=5)) for _ in range(40)), i % 2) for i in range(200)]
     table = spark.createDataFrame([*rows, (500, None, None), (501, "", None)], "doc_id long, text string, good int")
-    net = quality_net.train_quality_net(table.where("doc_id < 150 or doc_id >= 500"), "good")
+    net = quality_net.train_quality_net(table, table.where("doc_id < 150 or doc_id >= 500"), "good")
     scores = {row.doc_id: row.score for row in quality_net.score_quality(table, net).collect()}
     assert all(0 <= score <= 1 for score in scores.values()) and len(scores) == 202
     assert sum((scores[i] > 0.5) == bool(i % 2) for i in range(150, 200)) >= 48
