@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstats.functions import postjson as pj
-from tagstats.operators import audience, cleaning, counting, graph, ranking, redelivery, sketches, timeseries
+from tagstats.operators import anomalies, audience, cleaning, counting, graph, ranking, redelivery, sketches, timeseries
 from tagstats.operators.decode import valid_posts
 from tagstats.plans.capture import capture_lines
 
@@ -40,6 +40,11 @@ def hourly_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.hourly_counts(_timed(spark, tables_dir))
 
 
+def hashtag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a hashtag is used far more than is usual for it at that time of day."""
+    return anomalies.unusual_hours(hourly_hashtag_counts(spark, tables_dir))
+
+
 def daily_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k leading hashtags of each UTC day, ranked."""
     return timeseries.top_per_day(daily_hashtag_counts(spark, tables_dir), k)
