@@ -2,8 +2,9 @@
 
 Pages with equal payloads are stored once; the other captures are revisit records
 that refer to it. Each archive is read back into a run of index entries sorted by
-URL key and time. Ranges of the index are then merged from their runs by a loser
-tree, which gives the capture history of every URL in order.
+URL key and time, kept on shared storage. Ranges of the index are then merged from
+their runs by a loser tree, which gives the capture history of every URL in order. A
+range has a bounded number of entries, and an archive about as many bytes as another.
 """
 
 from __future__ import annotations
@@ -17,8 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagstats.sources.scratch import scratch_path
+
 LEAST_SHARED_BYTES = 1000
-RECORDS_PER_ARCHIVE = 1000
+ARCHIVE_BYTES = 32 << 20
+MOST_RECORDS = 1000
+RANGE_ENTRIES = 100_000
+UNPACKED_BYTES = 1 << 20
 RECORD_ID = "urn:page:"
 INDEX = "url_key string, captured_at string, page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long, archive string, place long"
 
@@ -69,9 +75,11 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         F.lit("\r\n"),
         block,
     )
+    mean = pages.agg(F.avg(F.coalesce(F.octet_length(html), F.lit(0)))).first()[0] or 0
+    fitting = max(1, min(MOST_RECORDS, int(ARCHIVE_BYTES // (mean + 1))))
     # The two line ends that close a WARC record are written as the separator of text lines.
     rows.join(revisits, "page_id", "left").select(record).write.options(
-        lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=RECORDS_PER_ARCHIVE
+        lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=fitting
     ).text(folder)
 
 
@@ -86,17 +94,29 @@ def url_key(url: str) -> str:
     return ",".join(reversed(name.split("."))) + (f":{port}" if port not in ("", "80", "443") else "") + ")/" + path
 
 
-def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(place, headers, block) of each record of an uncompressed archive."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")[1:]
-        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-        begin = end + 4
-        stop = begin + int(headers["content-length"])
-        yield at, headers, data[begin:stop]
-        at = stop + 4
+def unpacked(content: bytes) -> Iterator[bytes]:
+    """The content of a gzip file in parts of bounded size."""
+    unpack, rest = zlib.decompressobj(wbits=31), content
+    while rest and not unpack.eof:
+        yield unpack.decompress(rest, UNPACKED_BYTES)
+        rest = unpack.unconsumed_tail
+    yield unpack.flush()
+
+
+def records(parts: Iterator[bytes]) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(place, headers, block) of each record of an archive, of which only one is held at a time."""
+    held, place = bytearray(), 0
+    for part in parts:
+        held += part
+        while (end := held.find(b"\r\n\r\n")) >= 0:
+            lines = held[:end].decode().split("\r\n")[1:]
+            headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
+            stop = end + 4 + int(headers["content-length"])
+            if len(held) < stop + 4:
+                break
+            yield place, headers, bytes(held[end + 4 : stop])
+            del held[: stop + 4]
+            place += stop + 4
 
 
 def _entry(archive: str, place: int, headers: dict[str, str], block: bytes) -> tuple[Any, ...]:
@@ -119,8 +139,7 @@ def _batch(rows: list[tuple[Any, ...]]) -> pa.RecordBatch:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content")):
-            data = zlib.decompress(content.as_py(), wbits=31) if len(content.as_py()) else b""
-            if run := sorted(_entry(path.as_py(), *record) for record in records(data)):
+            if run := sorted(_entry(path.as_py(), *record) for record in records(unpacked(content.as_py()))):
                 yield _batch(run)
 
 
@@ -170,6 +189,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     capture time and page over the whole result. Size and digest are those of the full
     payload, for revisits too; digests of responses are computed from what was read."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = files.mapInArrow(_runs, INDEX)
-    return runs.repartitionByRange(partitions, "url_key", "captured_at", "page_id").mapInArrow(_merged, INDEX)
+    path = scratch_path(spark, "capture-runs")
+    files.mapInArrow(_runs, INDEX).write.parquet(path)
+    runs = spark.read.schema(INDEX).parquet(path)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // RANGE_ENTRIES + 1)
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(_merged, INDEX)

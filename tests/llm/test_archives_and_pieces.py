@@ -71,3 +71,20 @@ def test_pieces_match_the_public_library(spark, workdir):
         if row.pieces != expected:  # equally good splits differ by rounding only
             totals = [sum(public.get_score(i) for i in pieces) for pieces in (row.pieces, expected)]
             assert totals[0] == pytest.approx(totals[1], abs=1e-3)
+
+
+def test_archives_are_cut_and_merged_in_bounded_parts(spark, workdir, monkeypatch):
+    """Archives of a few records, parts smaller than a record, and ranges of ten entries."""
+    for name, value in (("ARCHIVE_BYTES", 9000), ("RANGE_ENTRIES", 10), ("UNPACKED_BYTES", 100)):
+        monkeypatch.setattr(web_archives, name, value)
+    pages = [(i, f"http://site{i % 7}.example/{i % 3}", "made up \r\n\r\n" * (i * 7 % 250)) for i in range(300)]
+    web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{workdir}/cut")
+    index = web_archives.read_archives(spark, f"{workdir}/cut")
+    assert index.rdd.getNumPartitions() >= 25
+    rows = index.collect()
+    assert {(row.page_id, row.payload_bytes) for row in rows} == {(i, len(html)) for i, _, html in pages}
+    assert [(row.url_key, row.captured_at, row.page_id) for row in rows] == sorted((row.url_key, row.captured_at, row.page_id) for row in rows)
+    per_archive = {}
+    for row in rows:
+        per_archive[row.archive] = per_archive.get(row.archive, 0) + 1
+    assert len(per_archive) > 40 and max(per_archive.values()) <= 9000 // 1000
