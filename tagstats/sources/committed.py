@@ -4,6 +4,11 @@ A batch writes only its own changes, to a new folder under ``changes``, and then
 row per batch id to ``log``. Readers combine the changes that the log names, so what a
 batch writes does not depend on the size of the table, and a batch that failed halfway
 stays unseen. A batch id found in the log is not applied again.
+
+Every tenth batch also writes the last ten changes as one, every hundredth the last
+hundred, and so on, and notes this in ``folds``. So a reader opens few folders however
+many batches there were, and each row is written again only once for each power of ten.
+Folders that were folded into others stay, so readers that still use them do not fail.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG_SCHEMA = "batch_id string, change string, version long"
+FOLDS_SCHEMA = "change string, first long, last long"
+FOLDED = 10
 COMBINE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -60,12 +67,27 @@ class CommittedTable:
         done = self.applied().select(F.col("batch_id").alias("__done"))
         return rows.join(done, F.col(batch_column).eqNullSafe(F.col("__done")), "left_anti")
 
+    def changes(self, after: int = 0) -> list[str]:
+        """The fewest changes that hold all batches later than version ``after``."""
+        folds = self._read("folds", FOLDS_SCHEMA).where(F.col("first") > after)
+        wider = folds.select(F.col("first").alias("from"), F.col("last").alias("to"))
+        outer = folds.join(wider, F.expr("from <= first AND last <= to AND to - from > last - first"), "left_anti")
+        log = self.applied().where(F.col("version") > after).select("change", "version").distinct()
+        single = log.join(wider, F.expr("version BETWEEN from AND to"), "left_anti")
+        return sorted(row["change"] for row in outer.select("change").union(single.select("change")).collect())
+
     def current(self) -> DataFrame:
         """The table's rows; none before the first batch."""
-        log = self.applied()
         if self.layout.latest:
-            log = log.where(F.col("version") == log.agg(F.max("version")).scalar())
-        changes = self._read("changes", f"{self.layout.schema}, change string").join(log, "change", "left_semi").drop("change")
+            last = self.applied().agg(F.max_by("change", "version")).first()[0]
+            return self._rows([last] if last else [])
+        return self._rows(self.changes())
+
+    def _rows(self, names: list[str]) -> DataFrame:
+        """What the named changes add up to."""
+        if not names:
+            return self.spark.createDataFrame([], self.layout.schema)
+        changes = self.spark.read.schema(self.layout.schema).parquet(*[f"{self.root}/changes/change={name}" for name in names])
         combine = self.layout.combine
         if not combine:
             return changes
@@ -86,8 +108,20 @@ class CommittedTable:
         changes.select(*columns).write.parquet(f"{self.root}/changes/change={change}")
         entries = batch.toDF("batch_id").select("batch_id", F.lit(change).alias("change"), F.lit(version).cast("long").alias("version"))
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")  # one file, so it appears whole
+        if version % FOLDED == 0 and not self.layout.latest:
+            self._fold(version)
         return True
 
+    def _fold(self, version: int) -> None:
+        """Write the last ten changes, or the last hundred or more if they are full, as one."""
+        span = FOLDED
+        while version % (span * FOLDED) == 0:
+            span *= FOLDED
+        change = uuid.uuid4().hex
+        self._rows(self.changes(version - span)).write.parquet(f"{self.root}/changes/change={change}")
+        fold = self.spark.createDataFrame([(change, version - span + 1, version)], FOLDS_SCHEMA)
+        fold.coalesce(1).write.mode("append").parquet(f"{self.root}/folds")
+
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key does not occur in ``other``; null key parts compare equal."""
