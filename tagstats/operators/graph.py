@@ -23,10 +23,8 @@ DAMPING = 0.85
 def post_pairs(posts: DataFrame) -> DataFrame:
     """One row per (post, unordered pair of its distinct tags), ``tag_a < tag_b``."""
     tags = F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))
-    pairs = F.flatten(
-        F.transform(tags, lambda a: F.transform(F.filter(tags, lambda b: b > a), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
-    )
-    return posts.select(F.inline(pairs))
+    first = posts.select(tags.alias("tags")).select("tags", F.explode("tags").alias("tag_a"))
+    return first.select("tag_a", F.explode(F.filter("tags", lambda tag: tag > F.col("tag_a"))).alias("tag_b"))
 
 
 def cooccurrence(posts: DataFrame) -> DataFrame:
