@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagstats.functions.parsing import utc_day
-from tagstats.operators import audience, cascades, counting, keywords, ranking, versions
+from tagstats.operators import audience, cascades, counting, hashtag_sets, keywords, ranking, rhythm, versions
 from tagstats.sources.scratch import checkpoint, scratch_path
 from tagstats.sources.tables import TWEETS, read_table
 
@@ -121,6 +121,37 @@ def hashtag_reach_for_days(spark: SparkSession, tables_dir: str, days: int = 7)
     return audience.reach_in_spans(spark.read.parquet(path), days)
 
 
+def frequent_hashtag_sets(spark: SparkSession, tables_dir: str, one_in: int = 5000) -> DataFrame:
+    """The groups of three or more hashtags that at least two posts, and one in ``one_in``,
+    have in common, such as the fixed hashtag lists of campaigns."""
+    posts = qualifying(latest_columns(spark, tables_dir, "text", "lang", "entities"))
+    texts = F.transform("entities.hashtags", lambda tag: F.lower(tag.getField("text")))
+    posts = checkpoint(posts.select(F.filter(texts, lambda tag: tag.isNotNull()).alias("hashtags")))
+    return hashtag_sets.complete_sets(posts, max(2, -(-posts.count() // one_in)))
+
+
+def account_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rhythm and habits of every account, by which automated ones stand out."""
+    posts = checkpoint(latest_columns(spark, tables_dir, "created_at", "user_id", "screen_name", "retweet_of", "entities", "ingested_at"))
+    name = F.when(F.col("screen_name").isNotNull(), F.struct("ingested_at", "post_id", "screen_name"))
+    hour = F.pmod(F.floor(F.unix_seconds("created_at") / 3600), F.lit(24))
+    habits = posts.groupBy("user_id").agg(
+        F.max(name).alias("name"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count("retweet_of").alias("reposts"),
+        F.count_distinct(utc_day(F.col("created_at"))).alias("days"),
+        F.size(F.collect_set(hour)).cast("long").alias("day_hours"),
+    )
+    gaps = rhythm.median_and_greatest(rhythm.neighbour_gaps(posts, "user_id", "created_at"), "user_id", "gap")
+    tags = counting.count_by(posts.select("user_id", first_tag().alias("hashtag")).where(F.col("hashtag").isNotNull()), "user_id", "hashtag")
+    top = tags.groupBy("user_id").agg(F.max(F.struct("cnt", "hashtag")).alias("top"))
+    return habits.join(gaps, "user_id", "left").join(top, "user_id", "left").select(
+        "user_id", F.col("name.screen_name").alias("screen_name"), "posts", "reposts", "days", "day_hours",
+        (F.col("median") / 1e6).alias("median_gap_s"), (F.col("greatest") / 1e6).alias("longest_gap_s"),
+        F.col("top.hashtag").alias("top_hashtag"), F.coalesce("top.cnt", F.lit(0).cast("long")).alias("top_hashtag_posts"),
+    )
+
+
 # DuckDB SQL stating the latest capture of every post, used as a test oracle.
 LATEST_POST_VERSIONS_SQL = """
 SELECT post_id, created_at, user_id, screen_name, text, lang, entities,
