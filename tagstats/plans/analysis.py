@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstats.functions import postjson as pj
-from tagstats.operators import anomalies, audience, cleaning, counting, graph, ranking, redelivery, sketches, timeseries
+from tagstats.operators import anomalies, audience, cleaning, communities, counting, graph, ranking, redelivery, sketches, timeseries
 from tagstats.operators.decode import valid_posts
 from tagstats.plans.capture import capture_lines
 
@@ -110,6 +110,11 @@ def hashtag_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.clusters(_strong_edges(spark, tables_dir))
 
 
+def hashtag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics: groups of hashtags used with each other more than with the rest."""
+    return communities.communities(_strong_edges(spark, tables_dir)).withColumnRenamed("node", "hashtag")
+
+
 def hashtag_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of hashtags in the weighted co-occurrence graph."""
     return graph.pagerank(hashtag_cooccurrence_pairs(spark, tables_dir))
