@@ -1,11 +1,11 @@
-"""Learned jobs over the typed posts: language prediction and hashtag suggestion."""
+"""Learned jobs over the typed posts: language prediction and hashtags for posts and accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstats.operators import counting, language, suggest
+from tagstats.operators import affinity, counting, language, suggest
 from tagstats.plans.typed import first_tag, latest_columns
 from tagstats.sources.scratch import checkpoint
 
@@ -48,3 +48,16 @@ def suggest_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = untagged.unionByName(held_rows)
     suggested = suggest.suggest(votes, targets.select("post_id", "text"), frequency)
     return suggested.join(targets.select("post_id", "held_out", "actual_hashtag"), "post_id")
+
+
+def hashtag_uses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``account, hashtag, at``: when each account first used each hashtag, in any place of a post."""
+    posts = latest_columns(spark, tables_dir, "user_id", "created_at", "entities")
+    tags = posts.select(F.col("user_id").alias("account"), "created_at", F.explode("entities.hashtags.text").alias("tag"))
+    tags = tags.select("account", F.lower("tag").alias("hashtag"), "created_at").dropna()
+    return tags.groupBy("account", "hashtag").agg(F.min("created_at").alias("at"))
+
+
+def account_hashtag_affinity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The hashtags that each account is most likely to take up next."""
+    return affinity.likely_next(hashtag_uses(spark, tables_dir), k).withColumnRenamed("account", "user_id")
