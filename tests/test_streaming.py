@@ -2,16 +2,20 @@
 boundaries, across a restart, and with replayed batches applied once."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagstats.operators import ranking
-from tagstats.plans import analysis, capture, typed
+from tagstats.plans import analysis, capture
 from tagstats.schemas import TWEET_LINES_SCHEMA, TWEETS_SCHEMA
 from tagstats.sources.committed import CommittedTable, Layout
 from tagstats.streaming import jobs
+from tests.conftest import read_rows
+from tests.test_cascades_landing_keywords import line
+from tests.test_sets_and_profiles import tags_of
 
 PARTS = 4
 
@@ -82,13 +86,27 @@ def test_hourly_counts(spark, tables_small, workdir, lines_landing):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_watermarked_hourly_drops_only_late_lines(spark, tables_small, workdir, lines_landing):
-    folders, landing = lines_landing
-    paths = _paths(workdir, "watermarked")
-    _stream_in_two_runs(spark, folders, landing, TWEET_LINES_SCHEMA, lambda s: jobs.watermarked_hourly_stream(s, paths))
-    got = {(r.window_start, r.hashtag): r.cnt for r in spark.read.schema(jobs.HOURLY_SCHEMA).parquet(paths.table("hourly")).collect()}
-    full = {(r.window_start, r.hashtag): r.cnt for r in analysis.hourly_hashtag_counts(spark, tables_small).collect()}
-    assert got and all(key in full and cnt <= full[key] for key, cnt in got.items())
+def test_watermarked_hourly_drops_only_late_lines(spark, workdir):
+    """Made-up lines in four files: some out of order but in time, one too late."""
+    files = [
+        [("10:05", "sol"), ("14:00", "mar"), ("10:20", "sol")],
+        [("13:30", "sol"), ("12:40", "sol"), ("14:59", "mar"), ("18:00", "luz")],
+        [("17:10", "sol"), ("16:30", "luz"), ("18:10", "luz")],
+        [("10:30", "sol"), ("22:00", "luz")],
+    ]
+    landing, paths = os.path.join(workdir, "landing"), _paths(workdir, "watermarked")
+    for number, posts in enumerate(files):
+        values = [line(10 * number + i, created_at=f"Sun Mar 01 {at}:00 +0000 2026", entities={"hashtags": [{"text": tag}]})
+                  for i, (at, tag) in enumerate(posts)]
+        rows = spark.createDataFrame([(f"f{number}", i, value) for i, value in enumerate(values)], "file_name string, line_no long, value string")
+        rows = rows.select("file_name", "line_no", F.lit("2026-03-02").cast("timestamp").alias("received_at"), "value")
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        jobs.watermarked_hourly_stream(jobs.file_stream(spark, landing, TWEET_LINES_SCHEMA), paths)
+    hour = F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "HH")
+    got = spark.read.schema(jobs.HOURLY_SCHEMA).parquet(paths.table("hourly")).select(hour, "hashtag", "cnt").collect()
+    assert sorted(map(tuple, got)) == [
+        ("10", "sol", 2), ("12", "sol", 1), ("13", "sol", 1), ("14", "mar", 2), ("16", "luz", 1), ("17", "sol", 1), ("18", "luz", 2),
+    ]
 
 
 def test_late_arrival_report(spark, tables_small, workdir, lines_landing):
@@ -124,10 +142,11 @@ def test_typed_counts_each_post_once(spark, tables_small, workdir):
     _stream_in_two_runs(spark, folders, os.path.join(workdir, "typed-landing"), TWEETS_SCHEMA,
                         lambda s: jobs.typed_counts_stream(s, paths))
     got = {r.hashtag: r.cnt for r in CommittedTable(spark, paths.table("counts"), jobs.COUNTS).current().collect()}
-    posts = spark.read.parquet(os.path.join(tables_small, "tweets.parquet"))
-    first = posts.groupBy("post_id").agg(F.min_by(F.struct("text", "lang", "entities"), "ingested_at").alias("p")).select("p.*")
-    tags = typed.qualifying(first).select(typed.first_tag().alias("hashtag")).where("hashtag is not null")
-    assert got == {r.hashtag: r["count"] for r in tags.groupBy("hashtag").count().collect()}
+    first = {}
+    for row in sorted(read_rows(tables_small, "tweets"), key=lambda row: row["ingested_at"]):
+        first.setdefault(row["post_id"], row)
+    leading = [tags_of(row)[0] for row in first.values() if row["text"] and (row["lang"] or "").lower() == "es" and tags_of(row)]
+    assert got == Counter(tag for tag in leading if tag is not None)
 
 
 COUNTS = Layout("hashtag string, cnt long", {"cnt": "sum"})

@@ -1,6 +1,7 @@
 """Per-file upserts, the learned jobs, and the shape of the main plans."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,12 @@ def test_suggestions_cover_every_target(spark, tables_small):
     assert any(r.held_out for r in got) and any(not r.held_out for r in got)
 
 
+def test_suggestions_beat_the_most_frequent_hashtag(spark, tables_mid):
+    held = [(row.suggested_hashtag, row.actual_hashtag) for row in learning.suggest_hashtags(spark, tables_mid).where("held_out").collect()]
+    most = Counter(actual for _, actual in held).most_common(1)[0][1]
+    assert sum(suggested == actual for suggested, actual in held) > most > 0
+
+
 def test_common_words_count_in_suggestions(spark):
     # Made-up posts: "today" is in most of them, and goes with "sun" more often.
     tagged = spark.createDataFrame([("sun", "today beach")] * 3 + [("rain", "today umbrella"), ("wind", "kite")], "tag string, text string")
