@@ -301,3 +301,22 @@ def test_near_copies_in_crowded_cells(spark, monkeypatch):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {row.doc_id: row.component_id for row in near_copies.near_copy_groups(table).collect()} == dict(enumerate(component))
     assert len(set(component)) > 50
+
+
+def test_near_copies_meet_once_however_many_cells_they_share(spark, monkeypatch):
+    """Edited copies share dozens of cells, and are still compared in a few groups only. The rows are word salad."""
+    rng = random.Random(10)
+    base = [str(i) for i in range(400)]
+    texts = [" ".join(base)] * 40
+    for _ in range(60):
+        text = list(base)
+        for at in rng.sample(range(400), 16):
+            text[at] = f"changed{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    met = []
+    cells = near_copies._open_cells
+    monkeypatch.setattr(near_copies, "_open_cells", lambda labelled, buckets: met.append(labelled.count()) or cells(labelled, buckets))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {row.doc_id: row.component_id for row in near_copies.near_copy_groups(table).collect()}
+    assert [found[i] for i in range(40)] == [0] * 40 and len(set(found.values())) > 20
+    assert met[0] <= 10 * len(texts)
