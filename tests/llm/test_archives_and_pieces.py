@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tagstats.llm import piece_encoding, web_archives
+from tagstats.llm.words import hash_spans
 
 
 def test_archives_round_trip(spark, workdir):
@@ -88,3 +90,26 @@ def test_archives_are_cut_and_merged_in_bounded_parts(spark, workdir, monkeypatc
     for row in rows:
         per_archive[row.archive] = per_archive.get(row.archive, 0) + 1
     assert len(per_archive) > 40 and max(per_archive.values()) <= 9000 // 1000
+
+
+@pytest.mark.parametrize("limit, splits", [(1000, 60), (25, None)])
+def test_words_are_split_once(monkeypatch, limit, splits):
+    """Words come back in later texts; with a low limit they are forgotten and split again."""
+    rng, asked, split = random.Random(4), [], piece_encoding.split_words
+    texts = {b" ": 0, b" a": 1, b"a": 2, b"b": 3, b"ab": 4} | {bytes([i]): 5 + i for i in range(256) if i not in b" ab"}
+    scores = np.array([-1.0 - i % 7 for i in range(300)])
+    model = piece_encoding.PieceModel(np.zeros(0, np.uint8), np.zeros(1, int), scores, np.arange(256, dtype=np.int32), *piece_encoding.double_array(texts))
+    monkeypatch.setattr(piece_encoding, "REMEMBERED_WORDS", limit)
+    monkeypatch.setattr(piece_encoding, "split_words", lambda *given: asked.append(len(given[2])) or split(*given))
+    words = sorted({" " + "".join(rng.choices("abc", k=rng.randint(4, 9))) for _ in range(200)})[:60]
+    known = piece_encoding.SplitWords()
+    for size in (60, 20, 20, 60, 5):
+        some = [word.encode() for word in rng.sample(words, size)]
+        data, ends = np.frombuffer(b"".join(some), np.uint8), np.cumsum([len(word) for word in some])
+        starts = np.append(0, ends[:-1])
+        hashes, first = np.unique(hash_spans(data, starts, ends), return_index=True)
+        places = known.find(model, hashes, data, starts[first], ends[first])
+        pieces, bounds = split(model, data, starts[first], ends[first])
+        for i, at in enumerate(places):
+            assert known.pieces[known.starts[at] :][: known.sizes[at]].tolist() == pieces[bounds[i] : bounds[i + 1]].tolist()
+    assert splits is None or sum(asked) == splits
