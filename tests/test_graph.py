@@ -90,3 +90,12 @@ def test_clusters_on_long_made_up_chain(spark):
     edges = spark.createDataFrame(rows, "tag_a string, tag_b string, posts long")
     got = {r.hashtag: (r.cluster, r.size) for r in graph.clusters(edges).collect()}
     assert got == {n: ("t000", 60) for n in names}
+
+
+def test_pagerank_keeps_scores_off_the_driver(spark, monkeypatch):
+    """No round broadcasts the scores, however few they are."""
+    plans, checkpoint = [], graph.checkpoint
+    monkeypatch.setattr(graph, "checkpoint", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or checkpoint(df))
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("a", "c", 3)], "tag_a string, tag_b string, posts long")
+    assert sum(row.score for row in graph.pagerank(edges).collect()) == pytest.approx(1)
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
