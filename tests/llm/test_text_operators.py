@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagstats.llm import (
     benchmark_overlap, bigram_model, language_profiles, licenses, near_copies, quality_net, quality_rules, repeated_passages, text_measures,
 )
+from tagstats.llm.columns import with_computed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, block string, n_words string"
@@ -320,3 +321,11 @@ def test_near_copies_meet_once_however_many_cells_they_share(spark, monkeypatch)
     found = {row.doc_id: row.component_id for row in near_copies.near_copy_groups(table).collect()}
     assert [found[i] for i in range(40)] == [0] * 40 and len(set(found.values())) > 20
     assert met[0] <= 10 * len(texts)
+
+
+def test_columns_are_computed_in_parts(spark):
+    """A batch of long texts is not computed at once."""
+    table = spark.range(40, numPartitions=1).select("id", F.repeat(F.lit("a"), 1 << 19).alias("text"))
+    sizes = with_computed(table, "rows int", lambda batch: [pa.array([len(batch)] * len(batch), pa.int32())]).drop("text").collect()
+    assert [row.id for row in sizes] == list(range(40))
+    assert max(row.rows for row in sizes) <= 8
