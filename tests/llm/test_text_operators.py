@@ -323,6 +323,15 @@ def test_near_copies_meet_once_however_many_cells_they_share(spark, monkeypatch)
     assert met[0] <= 10 * len(texts)
 
 
+def test_near_copies_are_compared_without_moving_texts(spark):
+    """Sets are packed where the texts are: for each wanted document, and for few others. The texts are made up."""
+    table = spark.range(3000).select(F.col("id").alias("doc"), F.concat(F.lit("some words before number "), "id").alias("text"))
+    sets = near_copies._marked_sets(table, table.where("doc % 10 = 3").select("doc"))
+    found = {row.doc for row in sets.collect()}
+    assert found >= set(range(3, 3000, 10)) and len(found) < 500
+    assert "Exchange" not in sets._jdf.queryExecution().executedPlan().toString()
+
+
 def test_columns_are_computed_in_parts(spark):
     """A batch of long texts is not computed at once."""
     table = spark.range(40, numPartitions=1).select("id", F.repeat(F.lit("a"), 1 << 19).alias("text"))
