@@ -14,6 +14,7 @@ from tagstats.llm import (
     benchmark_overlap, bigram_model, language_profiles, licenses, near_copies, quality_net, quality_rules, repeated_passages, text_measures,
 )
 from tagstats.llm.columns import with_computed
+from tagstats.llm.words import HashIndex
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, block string, n_words string"
@@ -73,6 +74,22 @@ def test_repeated_passages(documents, texts, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_hashes_are_found_without_bisecting(monkeypatch):
+    random_hashes = np.random.default_rng(4).integers(0, 1 << 64, 40_000, np.uint64)
+    ascending, asked = np.sort(random_hashes[::2]), np.append(random_hashes, np.array([0, 2**64 - 1], np.uint64))
+    expected = np.minimum(np.searchsorted(ascending, asked), len(ascending) - 1)
+    bisected = []
+    search = np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda among, values, **how: bisected.append(len(values)) or search(among, values, **how))
+    index = HashIndex(ascending)
+    assert (index.places(asked) == expected).all()
+    assert index.has(asked).tolist() == np.isin(asked, ascending).tolist()
+    assert sum(bisected) < 10
+    crowded = np.append(np.arange(1000, dtype=np.uint64), np.uint64(2**64 - 1))
+    assert (HashIndex(crowded).places(crowded) == np.arange(1001)).all()
+    assert not HashIndex(crowded[:0]).has(crowded).any()
+
+
 def test_near_copies(documents, texts, empty):
     sets = {}
     for i, text in texts.items():
