@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagstats.llm import (
-    benchmark_overlap, bigram_model, language_profiles, licenses, near_copies, quality_net, quality_rules, repeated_passages, text_measures,
+    benchmark_overlap, bigram_model, blocks, language_profiles, licenses, near_copies, quality_net, quality_rules, repeated_passages, text_measures,
 )
 from tagstats.llm.columns import with_computed
 from tagstats.llm.words import HashIndex
@@ -90,6 +90,20 @@ def test_hashes_are_found_without_bisecting(monkeypatch):
     assert not HashIndex(crowded[:0]).has(crowded).any()
 
 
+def test_keys_of_earlier_blocks_are_found_without_ordering_all_keys(monkeypatch):
+    rng = np.random.default_rng(6)
+    sent = {block: np.unique(rng.integers(0, 900, 300, np.uint64)) for block in (5, 2, 9, 4)}
+    packed = pa.array([blocks.pack_sorted(keys) for keys in sent.values()], pa.binary())
+    table = pa.table([pa.array(sent, pa.int32()), pa.array([0] * len(sent), pa.int32()), packed], ["__block", "__bucket", "__keys"])
+    ordered = []
+    order = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **how: ordered.append(len(values)) or order(values, **how))
+    found = {row["__block"]: set(blocks.unpack_sorted(row["__keys"]).tolist()) for row in blocks._in_earlier(table).to_pylist()}
+    earlier = {block: {key for other in sent if other < block for key in sent[other].tolist()} for block in sent}
+    assert found == {block: earlier[block] & set(keys.tolist()) for block, keys in sent.items() if block != 2}
+    assert sum(ordered) <= len(sent)
+
+
 def test_near_copies(documents, texts, empty):
     sets = {}
     for i, text in texts.items():
